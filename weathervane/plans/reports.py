@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathervane.functions import periods, text
+from weathervane.plans import sql_parts
 from weathervane.operators import means as means_op
 from weathervane.operators import trends as trends_op
 from weathervane.sources import files, observations, tables
@@ -191,3 +192,90 @@ def seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def period_grain_rejects(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
     """Observations a grain cannot place (short dates, months outside 01-12)."""
     return periods.period_rejects(load_observations(spark, data_dir), grain)
+
+
+# Reference SQL (DuckDB) stating what the queries above return -------------------------
+
+_YEAR = "substr(date_raw, 1, 4)"
+_MONTH_OK = "length(date_raw) >= 6 AND substr(date_raw, 5, 2) BETWEEN '01' AND '12'"
+_SEASON_OF = ("CASE WHEN substr(date_raw, 5, 2) IN ('12', '01', '02') THEN 'Winter' "
+              "WHEN substr(date_raw, 5, 2) IN ('03', '04', '05') THEN 'Spring' "
+              "WHEN substr(date_raw, 5, 2) IN ('06', '07', '08') THEN 'Summer' ELSE 'Fall' END")
+
+YEARLY_MEANS_BODY = f"""
+SELECT {_YEAR} AS period, CAST({_YEAR} AS INTEGER) AS year,
+       {sql_parts.measure_sums()}
+FROM obs GROUP BY 1, 2"""
+
+MONTHLY_MEANS_BODY = f"""
+SELECT substr(date_raw, 1, 6) AS period, CAST({_YEAR} AS INTEGER) AS year,
+       CAST(substr(date_raw, 5, 2) AS INTEGER) AS month,
+       {sql_parts.measure_sums()}
+FROM obs WHERE {_MONTH_OK} GROUP BY 1, 2, 3"""
+
+SEASONAL_MEANS_BODY = f"""
+SELECT lpad(CAST(season_year AS VARCHAR), 4, '0') || season AS period, season_year, season,
+       season_year * 4 + CASE season WHEN 'Winter' THEN 0 WHEN 'Spring' THEN 1
+                                     WHEN 'Summer' THEN 2 ELSE 3 END AS season_index,
+       {sql_parts.measure_sums()}
+FROM (SELECT *, CAST({_YEAR} AS INTEGER)
+                + CASE WHEN substr(date_raw, 5, 2) = '12' THEN 1 ELSE 0 END AS season_year,
+             {_SEASON_OF} AS season
+      FROM obs WHERE {_MONTH_OK}) AS s
+GROUP BY 1, 2, 3, 4"""
+
+YEARLY_MEANS_SQL = sql_parts.OBSERVATIONS_CTE + YEARLY_MEANS_BODY
+MONTHLY_MEANS_SQL = sql_parts.OBSERVATIONS_CTE + MONTHLY_MEANS_BODY
+SEASONAL_MEANS_SQL = sql_parts.OBSERVATIONS_CTE + SEASONAL_MEANS_BODY
+
+MONTHLY_MEANS_COMPAT_SQL = sql_parts.OBSERVATIONS_CTE + f"""
+SELECT date_raw AS period, {sql_parts.legacy_measure_sums()}
+FROM obs GROUP BY 1"""
+
+
+def _trends_sql(body: str, unit: str, order: str, extra: str = "") -> str:
+    return sql_parts.OBSERVATIONS_CTE + f""", m AS ({body})
+SELECT period, {extra}avg_temp, avg_prcp, avg_wind, lag(period) OVER w AS prev_period,
+       {sql_parts.trend_cases(unit, "w")},
+       CAST(row_number() OVER w AS INTEGER) AS row_number
+FROM m WINDOW w AS (ORDER BY {order})"""
+
+
+YEARLY_TRENDS_SQL = _trends_sql(YEARLY_MEANS_BODY, "Year", "year", "year, ")
+MONTHLY_TRENDS_SQL = _trends_sql(MONTHLY_MEANS_BODY, "Month", "year, month")
+SEASONAL_TRENDS_SQL = _trends_sql(SEASONAL_MEANS_BODY, "Season", "season_index")
+
+
+def _report_sql(means: str, unit: str, order: str, legacy: bool = False, season_legacy: bool = False) -> str:
+    return sql_parts.OBSERVATIONS_CTE + f""", m AS ({means}),
+t AS (SELECT period, avg_temp, avg_prcp, avg_wind,
+             {sql_parts.trend_cases(unit, "w", legacy, season_legacy)}
+      FROM m WINDOW w AS (ORDER BY {order}))
+SELECT period, avg_temp, avg_prcp, avg_wind, temp_trend, prcp_trend, wind_trend,
+       {sql_parts.report_line_sql()} AS line
+FROM t"""
+
+
+YEARLY_REPORT_SQL = _report_sql(YEARLY_MEANS_BODY, "Year", "year")
+MONTHLY_REPORT_SQL = _report_sql(MONTHLY_MEANS_BODY, "Month", "year, month")
+SEASONAL_REPORT_SQL = _report_sql(SEASONAL_MEANS_BODY, "Season", "season_index")
+
+_LEGACY_YEAR_BODY = f"SELECT {_YEAR} AS period, {sql_parts.legacy_measure_sums()} FROM obs GROUP BY 1"
+_LEGACY_MONTH_BODY = f"SELECT date_raw AS period, {sql_parts.legacy_measure_sums()} FROM obs GROUP BY 1"
+_LEGACY_SEASON_BODY = (f"SELECT {_YEAR} || {_SEASON_OF} AS period, {sql_parts.legacy_measure_sums()} "
+                       "FROM obs WHERE length(date_raw) >= 6 GROUP BY 1")
+
+YEARLY_REPORT_COMPAT_SQL = _report_sql(_LEGACY_YEAR_BODY, "Year", "period", legacy=True)
+MONTHLY_REPORT_COMPAT_SQL = _report_sql(_LEGACY_MONTH_BODY, "Month", "period", legacy=True)
+SEASONAL_REPORT_COMPAT_SQL = _report_sql(_LEGACY_SEASON_BODY, "season", "period", legacy=True,
+                                         season_legacy=True)
+
+YEARLY_FEATURE_EXPORT_SQL = sql_parts.OBSERVATIONS_CTE + f""", m AS ({YEARLY_MEANS_BODY})
+SELECT year, avg_temp, avg_prcp, avg_wind FROM m"""
+
+YEARLY_FEATURE_EXPORT_COMPAT_SQL = sql_parts.OBSERVATIONS_CTE + f""", m AS ({_LEGACY_YEAR_BODY})
+SELECT period, period || chr(9) || ',' || avg_temp || ',' || avg_prcp || ',' || avg_wind AS line FROM m"""
+
+KEYED_READINGS_EXPORT_SQL = sql_parts.OBSERVATIONS_CTE + f"""
+SELECT {_YEAR} || chr(9) || temp_token || ',' || prcp_token || ',' || wind_token AS line
+FROM classified WHERE status = 'data'"""
