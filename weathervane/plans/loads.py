@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathervane.functions import periods
+from weathervane.plans import sql_parts
 from weathervane.sources import observations, tables
 
 
@@ -38,3 +39,10 @@ def load_observations_table(spark: SparkSession, data_dir: str) -> DataFrame:
                               f"{root}/quarantine")
     return table.select("load_id", "file_path", "byte_offset", "landed_at", "station", "date_raw",
                         "temp", "prcp", "wind", "year")
+
+
+# Reference SQL (DuckDB): the rows the loaded table holds.
+LOAD_OBSERVATIONS_TABLE_SQL = sql_parts.OBSERVATIONS_CTE + """
+SELECT load_id, file_path, byte_offset, landed_at, station, date_raw, temp, prcp, wind,
+       CAST(substr(date_raw, 1, 4) AS INTEGER) AS year
+FROM obs"""

@@ -168,8 +168,9 @@ def watermarked_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
              .withColumn("month_start", F.date_trunc("MONTH", day.cast("timestamp")))
              .withWatermark("month_start", allowance))
     sums = timed.groupBy("month_start").agg(*means_op.sum_count_aggs())
-    out = sums.select(F.date_format("month_start", "yyyyMM").alias("period"), "month_start",
-                      *[c for c in sums.columns if c != "month_start"])
+    out = means_op.with_means(sums).select(
+        F.date_format("month_start", "yyyyMM").alias("period"), "month_start",
+        *[f"{p}_{m}" for m in means_op.MEASURE_NAMES for p in ("sum", "n", "avg")])
     return _start(out.writeStream.format("parquet").outputMode("append").option("path", out_path),
                   checkpoint, trigger)
 
