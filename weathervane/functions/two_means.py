@@ -112,8 +112,15 @@ def candidate_splits(points: np.ndarray) -> np.ndarray:
                 m[np.arange(len(rows)), tri[:, k]] = True
         masks.append(m)
     extra = []
+    seen = set()
     for t in np.nonzero(~generic)[0]:
         idx = np.nonzero(on[t])[0]
+        # Every triple inside a plane with four or more points gives the same
+        # plane; enumerate its splits once.
+        key = idx.tobytes()
+        if key in seen:
+            continue
+        seen.add(key)
         for sm in _plane_masks(p[idx], normals[t]):
             mask = pos[t].copy()
             mask[idx] = sm

@@ -45,8 +45,10 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``status`` is ``data``, ``skipped`` or a reject reason.  The raw measure
     tokens are kept (``*_token``) for exports that print them as written.
     """
-    arr = _tokens(F.col(line_col))
-    with_tokens = lines.withColumn("_f", arr)
+    # The fields come out of a one-row generator: the optimizer cannot inline
+    # a generator's output, so each line is split once, instead of once per
+    # rule when the status filter is pushed below this projection.
+    with_tokens = lines.select("*", F.explode(F.array(_tokens(F.col(line_col)))).alias("_f"))
     f = F.col("_f")
     date = F.get(f, schema.DATE_FIELD)
     tokens = {m.name: F.get(f, m.position) for m in schema.MEASURES}
