@@ -189,9 +189,14 @@ def seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return _trends(spark, data_dir, "season", [])
 
 
-def period_grain_rejects(spark: SparkSession, data_dir: str, grain: str) -> DataFrame:
-    """Observations a grain cannot place (short dates, months outside 01-12)."""
-    return periods.period_rejects(load_observations(spark, data_dir), grain)
+def month_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations the month and season grains leave out, with the reason.
+
+    Dates shorter than six digits are ``short_date``; months outside 01-12
+    are ``bad_month``.  Both grains apply the same rule.
+    """
+    return periods.period_rejects(load_observations(spark, data_dir), "month").select(
+        "load_id", "file_path", "byte_offset", "station", "date_raw", "reason")
 
 
 # Reference SQL (DuckDB) stating what the queries above return -------------------------
@@ -279,3 +284,11 @@ SELECT period, period || chr(9) || ',' || avg_temp || ',' || avg_prcp || ',' ||
 KEYED_READINGS_EXPORT_SQL = sql_parts.OBSERVATIONS_CTE + f"""
 SELECT {_YEAR} || chr(9) || temp_token || ',' || prcp_token || ',' || wind_token AS line
 FROM classified WHERE status = 'data'"""
+
+MONTH_REJECTS_SQL = sql_parts.OBSERVATIONS_CTE + """
+SELECT * FROM (
+  SELECT load_id, file_path, byte_offset, station, date_raw,
+         CASE WHEN length(date_raw) < 6 THEN 'short_date'
+              WHEN substr(date_raw, 5, 2) NOT BETWEEN '01' AND '12' THEN 'bad_month' END AS reason
+  FROM obs) AS r
+WHERE reason IS NOT NULL"""
