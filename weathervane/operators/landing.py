@@ -18,32 +18,41 @@ from weathervane.sources import observations
 STATUSES = (schema.STATUS_DATA, schema.STATUS_SKIPPED, *observations.REJECT_REASONS)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each (load_id, byte_offset) once, with its status and UTF-8 size.
+def distinct_lines(lines: DataFrame, with_status: bool = True) -> DataFrame:
+    """Each (load_id, byte_offset) once, with its UTF-8 size and, optionally, status.
 
     Only narrow columns are shuffled for the de-duplication: the line text
     is classified and measured first, on the scan side.
     """
-    narrow = observations.classify_lines(lines).select(
-        "load_id", "byte_offset", "status",
-        (F.octet_length("line") + 1).alias("n_bytes"))
-    return narrow.dropDuplicates(["load_id", "byte_offset"])
+    narrow = observations.classify_lines(lines) if with_status else lines
+    cols = ["load_id", "byte_offset", (F.octet_length("line") + 1).alias("n_bytes")]
+    if with_status:
+        cols.append("status")
+    return narrow.select(*cols).dropDuplicates(["load_id", "byte_offset"])
 
 
 def load_attributes(lines: DataFrame) -> DataFrame:
-    """Path and landing time of each load (equal on all its lines)."""
-    return lines.groupBy("load_id").agg(
-        F.max("file_path").alias("file_path"), F.max("landed_at").alias("landed_at"))
+    """Path and landing time of each load.
+
+    Both are the same on every line of a load, so they are grouping keys of
+    a hash aggregate (one partial row per load and task) rather than
+    aggregated strings, which would need a sort of every line.
+    """
+    per_load = lines.groupBy("load_id", "file_path", "landed_at").agg(F.count(F.lit(1)).alias("_n"))
+    # max_by keeps the optimizer from merging the two steps back into one
+    # sort-based aggregate over every line (plain max ignores duplicates).
+    return per_load.groupBy("load_id").agg(
+        F.max_by("file_path", "_n").alias("file_path"), F.max_by("landed_at", "_n").alias("landed_at"))
 
 
 def manifest_landings(manifest: DataFrame) -> DataFrame:
-    """One manifest row per load_id (logged twice means identical copies)."""
-    return manifest.dropDuplicates(["load_id"])
+    """One manifest row per load_id; a load logged twice is logged identically."""
+    return manifest.distinct()
 
 
 def manifest_reconciliation(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Each landing against its log entry: unlisted, missing, short, long or ok."""
-    landed = distinct_lines(lines).groupBy("load_id").agg(
+    landed = distinct_lines(lines, with_status=False).groupBy("load_id").agg(
         F.count(F.lit(1)).alias("lines_landed"),
         F.sum("n_bytes").cast("long").alias("bytes_landed"),
     ).join(load_attributes(lines).select("load_id", F.col("file_path").alias("landed_path")), "load_id")
