@@ -144,3 +144,18 @@ def test_null_means_written_as_na(spark, tmp_path):
     assert [tuple(r) for r in got] == [(1999, None, 5, 7)]
     text = reports.report_job(lines_df(spark, rows), str(tmp_path / "r")).first()["line"]
     assert text == "1999\t ---- NAC -NOT COMPARED ---- 0.5mm -NOT COMPARED ---- 7.0miles/hr - NOT COMPARED"
+
+
+def test_reads_raw_text_files(spark, tmp_path):
+    from weathervane.sources import files
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "a.csv").write_text("\n".join([HEADER, *GOLDEN[:7]]) + "\n")
+    (folder / "b.csv").write_text("\n".join(GOLDEN[8:]) + "\n")
+    lines = files.read_observation_text(spark, str(folder))
+    obs = observations.parse_observations(lines)
+    got = {r["period"]: (r["avg_temp"], r["avg_prcp"], r["avg_wind"])
+           for r in means.period_means(obs, "year").collect()}
+    assert got == {"2000": (67, 27, 26), "2001": (67, 60, 27), "2003": (171, 3, 40), "2004": (-3, 3, 4)}
+    assert lines.select("load_id").distinct().count() == 2

@@ -58,3 +58,23 @@ def test_revision_changes_show_old_and_new(spark):
     rows = current.revision_changes(obs).collect()
     assert [(r["date_raw"], r["old_temp"], r["new_temp"], r["old_prcp"], r["new_prcp"]) for r in rows] == [
         ("20000101", 10, 12, 5, None)]
+
+
+def test_stream_of_current_readings_with_compaction(spark, tmp_path):
+    from weathervane.streaming import landings
+
+    landing, out, snaps, ckpt = (str(tmp_path / n) for n in ("landing", "out", "snaps", "ckpt"))
+    first = lines_df(spark, ORIGINAL, load_id=1, landed_at=dt.datetime(2000, 2, 1))
+    revision = lines_df(spark, REVISED, load_id=3, landed_at=dt.datetime(2001, 1, 1))
+    reload = lines_df(spark, ORIGINAL, load_id=2, landed_at=dt.datetime(2000, 3, 1))
+    first.write.parquet(landing)
+    landings.current_observations(landings.landed_lines(spark, landing), out, ckpt).awaitTermination()
+    assert landings.compact_current(spark, out, snaps) == 0
+    for later in (revision, reload):
+        later.write.mode("append").parquet(landing)
+    landings.current_observations(landings.landed_lines(spark, landing, 1), out, ckpt).awaitTermination()
+    want = [("A", "20000101", 12, None, 7, 3), ("A", "20000102", 11, 6, 8, 2)]
+    assert _key_rows(landings.read_current(spark, out, snaps)) == want
+    assert landings.compact_current(spark, out, snaps) >= 1
+    assert _key_rows(landings.read_current(spark, out, snaps)) == want
+    assert _key_rows(landings.read_current(spark, out)) == want

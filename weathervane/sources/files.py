@@ -20,6 +20,25 @@ FEATURE_SCHEMA = T.StructType([
 ])
 
 
+def read_observation_text(spark: SparkSession, path: str) -> DataFrame:
+    """Landed observation files read straight from text, in the ``obs_lines`` layout.
+
+    Each file is one landing: ``file_path`` and ``landed_at`` come from the
+    file's metadata and ``load_id`` is a hash of both.  The text source does
+    not report line offsets, so ``byte_offset`` is null; use the landing
+    table when exact line identity is needed.
+    """
+    raw = spark.read.text(path)
+    meta = F.col("_metadata")
+    return raw.select(
+        F.xxhash64(meta["file_path"], meta["file_modification_time"]).alias("load_id"),
+        meta["file_path"].alias("file_path"),
+        F.lit(None).cast("long").alias("byte_offset"),
+        F.col("value").alias("line"),
+        meta["file_modification_time"].alias("landed_at"),
+    )
+
+
 def write_ordered_lines(df: DataFrame, path: str, order_col: str = "ord",
                         line_col: str = "line", num_files: int | None = None) -> None:
     """Write ``line_col`` as text part files, globally ordered by ``order_col``.

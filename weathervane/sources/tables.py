@@ -60,3 +60,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Let ``DataFrame.checkpoint`` use the shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of ``path``'s subfolders starting with ``prefix`` whose write committed.
+
+    A folder counts once Spark's commit wrote its ``_SUCCESS`` marker, so a
+    write that failed halfway is never read.
+    """
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    names = []
+    for status in fs.listStatus(p):
+        child = status.getPath()
+        if status.isDirectory() and child.getName().startswith(prefix):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")
+            if fs.exists(marker):
+                names.append(child.getName())
+    return sorted(names)

@@ -27,7 +27,7 @@ from weathervane.operators import current as current_op
 from weathervane.operators import means as means_op
 from weathervane.operators import trends as trends_op
 from weathervane.operators.climate import calendar_date, utc_date
-from weathervane.sources import observations
+from weathervane.sources import observations, tables
 
 LINE_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -192,7 +192,42 @@ def read_latest_per_key(spark: SparkSession, path: str, key: list[str]) -> DataF
     return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """Current reading per station-date from all merged batches."""
-    deltas = spark.read.parquet(path).drop(BATCH_COL)
-    return current_op.latest_per_key(deltas).select(*current_op.CURRENT_COLUMNS)
+def _current_parts(spark: SparkSession, deltas_path: str, snapshots_path: str | None):
+    """Latest committed snapshot and the deltas of batches after it."""
+    upto = -1
+    parts = []
+    if snapshots_path:
+        done = tables.committed_subfolders(spark, snapshots_path, "upto=")
+        if done:
+            latest = max(done, key=lambda name: int(name.split("=", 1)[1]))
+            upto = int(latest.split("=", 1)[1])
+            parts.append(spark.read.parquet(f"{snapshots_path}/{latest}"))
+    deltas = spark.read.parquet(deltas_path).filter(F.col(BATCH_COL) > upto)
+    cols = list(current_op.VERSION_COLUMNS)
+    parts.append(deltas.select(*cols))
+    rows = parts[0].select(*cols)
+    for extra in parts[1:]:
+        rows = rows.unionByName(extra)
+    return rows, deltas
+
+
+def read_current(spark: SparkSession, deltas_path: str, snapshots_path: str | None = None) -> DataFrame:
+    """Current reading per station-date: the latest snapshot merged with newer batch deltas."""
+    rows, _ = _current_parts(spark, deltas_path, snapshots_path)
+    return current_op.latest_per_key(rows).select(*current_op.CURRENT_COLUMNS)
+
+
+def compact_current(spark: SparkSession, deltas_path: str, snapshots_path: str) -> int:
+    """Fold the deltas into a new snapshot ``upto=<last batch>``; returns that batch id.
+
+    Readers keep merging only the deltas written after the newest committed
+    snapshot, so read cost stays bounded as batches accumulate.  A new
+    snapshot never overwrites an older one.
+    """
+    rows, deltas = _current_parts(spark, deltas_path, snapshots_path)
+    upto = deltas.agg(F.max(BATCH_COL)).first()[0]
+    if upto is None:
+        done = tables.committed_subfolders(spark, snapshots_path, "upto=")
+        return max((int(n.split("=", 1)[1]) for n in done), default=-1)
+    current_op.latest_per_key(rows).write.parquet(f"{snapshots_path}/upto={upto}")
+    return int(upto)
