@@ -121,3 +121,40 @@ def test_stable_two_means_is_a_fixed_point(spark):
     exact = split_cost(pts, best_two_split(pts.astype(int)))
     assert out[0]["cost"] == pytest.approx(split_cost(pts, labels))
     assert out[0]["cost"] <= exact * 1.01 + 1e-9
+
+
+def _lloyd_best(points: np.ndarray, starts: int = 300, seed: int = 0) -> float:
+    """Cheapest local optimum of Lloyd's algorithm over many random starts (an upper bound)."""
+    rng = np.random.default_rng(seed)
+    x = points.astype(float)
+    best = np.inf
+    for _ in range(starts):
+        centres = x[rng.choice(len(x), 2, replace=False)]
+        for _ in range(100):
+            d = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+            lab = d.argmin(axis=1)
+            if lab.min() == lab.max():
+                break
+            new = np.array([x[lab == k].mean(axis=0) for k in (0, 1)])
+            if np.allclose(new, centres):
+                break
+            centres = new
+        if lab.min() != lab.max():
+            best = min(best, split_cost(x, lab))
+    return best
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_file_splits_are_no_worse_than_many_restarts(spark, data_root, dataset):
+    from weathervane.plans import regimes
+
+    rows = regimes.cluster_years(spark, f"{data_root}/{dataset}").toPandas()
+    for _, g in rows.groupby("file_path"):
+        for col, feats in (("cluster_all", ["avg_temp", "avg_prcp", "avg_wind"]), ("cluster_temp", ["avg_temp"])):
+            usable = g.dropna(subset=feats)
+            pts = usable[feats].to_numpy(dtype=float)
+            if len(np.unique(pts, axis=0)) < 2:
+                assert usable[col].isna().all()
+                continue
+            labels = usable[col].to_numpy(dtype=int)
+            assert split_cost(pts, labels) <= _lloyd_best(pts) + 1e-6
