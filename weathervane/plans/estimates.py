@@ -24,6 +24,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_stations_per_year(spark: SparkSession, data_dir: str,
                                       rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Distinct reporting stations per year from a HyperLogLog++ sketch."""
     obs = load_observations(spark, data_dir)
     return obs.groupBy(year_of(F.col("date_raw")).alias("year")).agg(
         F.approx_count_distinct("station", rsd).alias("n_stations"))
@@ -31,6 +32,7 @@ def approx_distinct_stations_per_year(spark: SparkSession, data_dir: str,
 
 def approx_temperature_quantiles_by_month(spark: SparkSession, data_dir: str,
                                           accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """10th, 50th and 90th temperature percentiles per calendar month."""
     obs = load_observations(spark, data_dir)
     m = periods.month_text(F.col("date_raw"))
     usable = obs.filter((F.length("date_raw") >= 6) & m.between("01", "12") & F.col("temp").isNotNull())
@@ -41,6 +43,7 @@ def approx_temperature_quantiles_by_month(spark: SparkSession, data_dir: str,
 
 def approx_wind_median_by_station(spark: SparkSession, data_dir: str,
                                   accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median wind per station with the exact reading count."""
     obs = load_observations(spark, data_dir).filter(F.col("wind").isNotNull())
     return obs.groupBy("station").agg(
         F.percentile_approx("wind", 0.5, accuracy).cast("int").alias("median_wind"),

@@ -125,16 +125,19 @@ def seasonal_report_compat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yearly_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means written as a feature CSV with header and NA, read back."""
     out = tables.fresh_output(spark, "yearly_features")
     return feature_export_job(tables.read_obs_lines(spark, data_dir), out)
 
 
 def yearly_feature_export_compat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means in the legacy year-tab-comma layout, read back."""
     out = tables.fresh_output(spark, "yearly_features_legacy")
     return legacy_feature_export_job(tables.read_obs_lines(spark, data_dir), out)
 
 
 def keyed_readings_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each observation as its year key and raw reading tokens, written map-only."""
     out = tables.fresh_output(spark, "keyed_readings")
     return keyed_readings_job(tables.read_obs_lines(spark, data_dir), out)
 
@@ -182,10 +185,12 @@ def yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly means with the previous month present and typed labels."""
     return _trends(spark, data_dir, "month", [])
 
 
 def seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seasonal means with the previous season present and typed labels."""
     return _trends(spark, data_dir, "season", [])
 
 

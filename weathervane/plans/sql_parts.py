@@ -9,6 +9,8 @@ query over observations starts with it and reads the ``obs`` relation.
 
 from __future__ import annotations
 
+from weathervane import schema
+
 OBSERVATIONS_CTE = """
 WITH line_fields AS (
     SELECT load_id, file_path, byte_offset, line, landed_at,
@@ -68,17 +70,13 @@ def trend_case(cur: str, prev: str, rise: str, fall: str, same: str) -> str:
 
 
 def trend_cases(unit: str, window: str, legacy: bool = False, season_legacy: bool = False) -> str:
-    """temp_trend, prcp_trend, wind_trend over ``window`` (the text after OVER)."""
-    if season_legacy:
-        t = ("Getting Warmer than Last Season", "Getting Colder than Last season;", "Same Result as Last season")
-        p = ("Getting Wetter than Last season", "Getting Dryer than Last season", "Same Result as Last season")
-        w = ("Getting more windy than Last season", "Getting less windy than Last season",
-             "Same Result as Last season")
-    else:
-        t = (f"Getting Warmer than Last {unit}", f"Getting Colder than Last {unit}", f"Same Result as Last {unit}")
-        p = (f"Getting Wetter than Last {unit}", f"Getting Dryer than Last {unit}", f"Same Result as Last {unit}")
-        w = (f"Getting more windy than Last {unit}", f"Getting less windy than Last {unit}",
-             f"Same Result as Last {unit}")
+    """temp_trend, prcp_trend, wind_trend over ``window`` (the text after OVER).
+
+    ``unit`` is the period unit printed in the labels; ``season_legacy``
+    selects the legacy seasonal wording.
+    """
+    grain = {v: k for k, v in schema.PERIOD_UNIT.items()}.get(unit, "season")
+    t, p, w = (schema.labels(m, grain, legacy=season_legacy) for m in schema.MEASURES)
     wind_prev = "avg_prcp" if legacy else "avg_wind"
     return ",\n       ".join([
         trend_case("avg_temp", f"lag(avg_temp) OVER {window}", *t) + " AS temp_trend",

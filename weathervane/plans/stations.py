@@ -28,88 +28,108 @@ def station_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month means and labels (yyyyMM periods), one chain per station."""
     return _station_trends(spark, data_dir, "month").select(*TREND_COLS)
 
 
 def station_seasonal_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-over-season means and labels, one chain per station."""
     return _station_trends(spark, data_dir, "season").select(*TREND_COLS)
 
 
 def country_yearly_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sums, counts and means per registered country (null country is one group)."""
     obs = load_observations(spark, data_dir)
     m = climate.country_yearly_means(obs, tables.read_stations(spark, data_dir))
     return m.select("country", "year", *MEASURE_COLS)
 
 
 def country_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year labels per country, each country its own chain."""
     obs = load_observations(spark, data_dir)
     return climate.country_yearly_trends(
         climate.country_yearly_means(obs, tables.read_stations(spark, data_dir)))
 
 
 def decade_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Means per decade, rolled up from yearly sums and counts."""
     yearly = means_op.period_means(load_observations(spark, data_dir), "year")
     return climate.decade_means(yearly).select("decade", *MEASURE_COLS)
 
 
 def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, reporting days and valid readings per station-year."""
     return climate.station_year_coverage(load_observations(spark, data_dir))
 
 
 def missing_reading_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of observations per year with a missing reading, per measure."""
     return climate.missing_reading_rates(load_observations(spark, data_dir))
 
 
 def monthly_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar month, the 1991-2020 mean of each measure."""
     return climate.monthly_normals(load_observations(spark, data_dir))
 
 
 def yearly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-year mean temperature minus the station's 1991-2020 mean."""
     return climate.yearly_temperature_anomalies(load_observations(spark, data_dir))
 
 
 def station_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares slope of yearly mean temperature per station (10+ years)."""
     return climate.station_linear_trend(_station_trends(spark, data_dir, "year"))
 
 
 def warming_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's longest run of 'warmer than last year' labels."""
     return climate.warming_streaks(_station_trends(spark, data_dir, "year"))
 
 
 def trend_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, years warmer, colder, the same or not compared."""
     return climate.trend_label_counts(_station_trends(spark, data_dir, "year"))
 
 
 def period_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-years whose previous year present is not the calendar year before."""
     return climate.period_gaps(_station_trends(spark, data_dir, "year"))
 
 
 def seasonal_cycle_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summer minus Winter mean temperature per station and season year."""
     return climate.seasonal_cycle_amplitude(_station_trends(spark, data_dir, "season"))
 
 
 def warmest_years_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's three warmest years, earlier year first on ties."""
     return climate.warmest_years(_station_trends(spark, data_dir, "year"))
 
 
 def yearly_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, extreme single readings and how many rows hit the top temperature."""
     return climate.yearly_extremes(load_observations(spark, data_dir))
 
 
 def station_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day, counts and truncated means; sub-daily reports collapse."""
     return climate.station_daily_means(load_observations(spark, data_dir))
 
 
 def station_activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed reporting span of registered stations against their open and close dates."""
     return landing.station_activity_span(load_observations(spark, data_dir),
                                          tables.read_stations(spark, data_dir))
 
 
 def station_registry_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registry rows with missing or impossible coordinates, elevations, dates or country."""
     return landing.station_registry_check(tables.read_stations(spark, data_dir))
 
 
 def unknown_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting stations missing from the registry, with rows and date range."""
     return landing.unknown_station_lines(load_observations(spark, data_dir),
                                          tables.read_stations(spark, data_dir))
 
@@ -117,20 +137,24 @@ def unknown_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Landings ---------------------------------------------------------------------------
 
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landing against the uploaders' log: unlisted, missing, short, long or ok."""
     return landing.manifest_reconciliation(tables.read_obs_lines(spark, data_dir),
                                            tables.read_manifest(spark, data_dir))
 
 
 def file_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing, distinct lines, data rows, skipped lines and rejects by reason."""
     return landing.file_quality_summary(tables.read_obs_lines(spark, data_dir))
 
 
 def reject_rate_by_sender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, rejects and reject rate per uploader."""
     return landing.reject_rate_by_sender(tables.read_obs_lines(spark, data_dir),
                                          tables.read_manifest(spark, data_dir))
 
 
 def landing_delay_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from the latest observed day to landing, summarised per landing kind."""
     return landing.landing_delay_by_kind(load_observations(spark, data_dir),
                                          tables.read_manifest(spark, data_dir))
 
@@ -138,18 +162,22 @@ def landing_delay_by_kind(spark: SparkSession, data_dir: str) -> DataFrame:
 # Repeated landings and revisions ----------------------------------------------------------
 
 def upsert_current_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current reading per station and date: the latest landing wins."""
     return current.current_readings(load_observations(spark, data_dir))
 
 
 def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identical observations collapsed, with their number of copies."""
     return current.distinct_observations(load_observations(spark, data_dir))
 
 
 def conflicting_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-dates landed with two or more different readings."""
     return current.conflicting_readings(load_observations(spark, data_dir))
 
 
 def revision_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-landed and current readings of station-dates where they differ."""
     return current.revision_changes(load_observations(spark, data_dir))
 
 
@@ -159,6 +187,7 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed line the reader rejects, with the reason."""
     from weathervane.sources import observations
 
     return observations.observation_rejects(tables.read_obs_lines(spark, data_dir))
