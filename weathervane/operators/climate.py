@@ -8,7 +8,6 @@ readings a station (such as the mobile platform) reports.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -239,6 +238,3 @@ def station_daily_means(obs: DataFrame) -> DataFrame:
         cols += [F.col(f"n_{m}"), means_op.truncated_mean(f"sum_{m}", f"n_{m}").alias(f"avg_{m}")]
     return agg.select(*cols)
 
-
-def period_means_by(obs: DataFrame, grain: str, by: Sequence[str]) -> DataFrame:
-    return means_op.period_means(obs, grain, by=by)

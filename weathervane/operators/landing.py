@@ -15,9 +15,6 @@ from weathervane import schema
 from weathervane.operators.climate import calendar_date, utc_date
 from weathervane.sources import observations
 
-STATUSES = (schema.STATUS_DATA, schema.STATUS_SKIPPED, *observations.REJECT_REASONS)
-
-
 def distinct_lines(lines: DataFrame, with_status: bool = True) -> DataFrame:
     """Each (load_id, byte_offset) once, with its UTF-8 size and, optionally, status.
 
