@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -37,18 +39,46 @@ def test_single_batch_emits_months_behind_the_watermark(spark, data_root, tmp_pa
     assert got == want
 
 
+def _land(df, landing: str, seconds_ago: int) -> None:
+    """Append ``df`` to the landing folder and date its new files, so arrival order is fixed."""
+    before = set(os.listdir(landing)) if os.path.exists(landing) else set()
+    df.coalesce(1).write.mode("append").parquet(landing)
+    stamp = time.time() - seconds_ago
+    for name in set(os.listdir(landing)) - before:
+        os.utime(os.path.join(landing, name), (stamp, stamp))
+
+
 def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
+    # Spark judges rows late against the previous batch's watermark, so the
+    # late reading arrives two batches after the months that finalise January.
     landing = str(tmp_path / "landing")
     early = [_line(f"2000{m:02d}15", 10 * m) for m in range(1, 7)]
-    late = [_line("20000120", 999), _line("20000715", 70), _line("20001015", 100)]
-    lines_df(spark, early, load_id=1, landed_at=dt.datetime(2000, 7, 1)).write.parquet(landing)
-    lines_df(spark, late, load_id=2, landed_at=dt.datetime(2000, 11, 1)).write.mode("append").parquet(landing)
+    middle = [_line("20000715", 70), _line("20000815", 80)]
+    late = [_line("20000120", 999), _line("20001015", 100)]
+    _land(lines_df(spark, early, load_id=1, landed_at=dt.datetime(2000, 7, 1)), landing, 900)
+    _land(lines_df(spark, middle, load_id=2, landed_at=dt.datetime(2000, 9, 1)), landing, 600)
+    _land(lines_df(spark, late, load_id=3, landed_at=dt.datetime(2000, 11, 1)), landing, 300)
     out = str(tmp_path / "out")
     landings.watermarked_monthly_means(
         landings.landed_lines(spark, landing, max_files_per_trigger=1), out, str(tmp_path / "ckpt"),
         allowance="62 days",
     ).awaitTermination()
     got = {r["period"]: r["sum_temp"] for r in spark.read.parquet(out).collect()}
-    # January was final before the late reading arrived, so 999 never counts.
     assert got["200001"] == 10
-    assert "201010" not in got and "200010" not in got
+    assert "200010" not in got
+
+
+def test_station_months_survive_compaction(spark, tmp_path):
+    landing, out, snaps, ckpt = (str(tmp_path / n) for n in ("landing", "out", "snaps", "ckpt"))
+    first = [_line("20000115", 10), _line("20000215", 20)]
+    later = [_line("20000120", 30), _line("20000315", 40)]
+    lines_df(spark, first, load_id=1, landed_at=dt.datetime(2000, 3, 1)).write.parquet(landing)
+    landings.station_monthly_means(landings.landed_lines(spark, landing), out, ckpt).awaitTermination()
+    assert landings.compact_latest_per_key(spark, out, snaps, ["station", "period"]) == 0
+    lines_df(spark, later, load_id=2, landed_at=dt.datetime(2000, 4, 1)).write.mode("append").parquet(landing)
+    landings.station_monthly_means(landings.landed_lines(spark, landing), out, ckpt).awaitTermination()
+    want = {"200001": (40, 2, 20), "200002": (20, 1, 20), "200003": (40, 1, 40)}
+    for snapshots in (snaps, None):
+        got = {r["period"]: (r["sum_temp"], r["n_temp"], r["avg_temp"])
+               for r in landings.read_latest_per_key(spark, out, ["station", "period"], snapshots).collect()}
+        assert got == want

@@ -21,6 +21,9 @@ LARGE_INPUT_CONF = {
     # A side is broadcast only when its measured size is below this bound.
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    # Streaming state (running sums per station-month) lives in RocksDB, not the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Observation dates are read as text; landing times are compared in UTC.
     "spark.sql.session.timeZone": "UTC",
 }

@@ -160,7 +160,10 @@ def watermarked_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
 
     The event time is the observed month.  A month is emitted once months
     more than ``allowance`` later have been seen; rows for months already
-    behind the watermark are dropped as too late.
+    behind the watermark are dropped as too late.  As everywhere in
+    Structured Streaming, rows are judged late against the watermark of the
+    previous micro-batch, so lateness takes effect one batch after the
+    watermark moves.
     """
     obs = observations.parse_observations(lines)
     day = calendar_date(F.col("date_raw"))
@@ -175,7 +178,11 @@ def watermarked_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
                   checkpoint, trigger)
 
 
-# Readers -----------------------------------------------------------------------------------
+# Readers and compaction ----------------------------------------------------------------------
+#
+# Update-mode outputs are batch deltas; a reader merges the newest committed
+# snapshot (``<snapshots>/upto=N``) with the deltas of later batches, and
+# :func:`compact` folds the deltas into a new snapshot so reads stay bounded.
 
 def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The newest batch snapshot written by a complete-mode job."""
@@ -184,50 +191,72 @@ def read_latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return df.filter(F.col(BATCH_COL) == latest).drop(BATCH_COL)
 
 
-def read_latest_per_key(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """For update-mode output: each key's row from its latest batch."""
-    df = spark.read.parquet(path)
-    cols = [c for c in df.columns if c not in key and c != BATCH_COL]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col(BATCH_COL)).alias("r"))
-    return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
-def _current_parts(spark: SparkSession, deltas_path: str, snapshots_path: str | None):
-    """Latest committed snapshot and the deltas of batches after it."""
-    upto = -1
-    parts = []
+def _snapshot_and_deltas(spark: SparkSession, deltas_path: str, snapshots_path: str | None):
+    upto, snapshot = -1, None
     if snapshots_path:
         done = tables.committed_subfolders(spark, snapshots_path, "upto=")
         if done:
             latest = max(done, key=lambda name: int(name.split("=", 1)[1]))
             upto = int(latest.split("=", 1)[1])
-            parts.append(spark.read.parquet(f"{snapshots_path}/{latest}"))
+            snapshot = spark.read.parquet(f"{snapshots_path}/{latest}")
     deltas = spark.read.parquet(deltas_path).filter(F.col(BATCH_COL) > upto)
-    cols = list(current_op.VERSION_COLUMNS)
-    parts.append(deltas.select(*cols))
-    rows = parts[0].select(*cols)
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    return rows, deltas
+    return snapshot, deltas
 
 
-def read_current(spark: SparkSession, deltas_path: str, snapshots_path: str | None = None) -> DataFrame:
-    """Current reading per station-date: the latest snapshot merged with newer batch deltas."""
-    rows, _ = _current_parts(spark, deltas_path, snapshots_path)
-    return current_op.latest_per_key(rows).select(*current_op.CURRENT_COLUMNS)
+def _merged(spark: SparkSession, deltas_path: str, snapshots_path: str | None,
+            merge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    snapshot, deltas = _snapshot_and_deltas(spark, deltas_path, snapshots_path)
+    rows = deltas if snapshot is None else snapshot.unionByName(deltas.select(*snapshot.columns))
+    return merge(rows), deltas
 
 
-def compact_current(spark: SparkSession, deltas_path: str, snapshots_path: str) -> int:
-    """Fold the deltas into a new snapshot ``upto=<last batch>``; returns that batch id.
+def compact(spark: SparkSession, deltas_path: str, snapshots_path: str,
+            merge: Callable[[DataFrame], DataFrame]) -> int:
+    """Fold deltas into a new snapshot ``upto=<last batch>``; returns that batch id.
 
-    Readers keep merging only the deltas written after the newest committed
-    snapshot, so read cost stays bounded as batches accumulate.  A new
-    snapshot never overwrites an older one.
+    A new snapshot never overwrites an older one; readers use the newest
+    committed one.
     """
-    rows, deltas = _current_parts(spark, deltas_path, snapshots_path)
+    merged, deltas = _merged(spark, deltas_path, snapshots_path, merge)
     upto = deltas.agg(F.max(BATCH_COL)).first()[0]
     if upto is None:
         done = tables.committed_subfolders(spark, snapshots_path, "upto=")
         return max((int(n.split("=", 1)[1]) for n in done), default=-1)
-    current_op.latest_per_key(rows).write.parquet(f"{snapshots_path}/upto={upto}")
+    merged.write.parquet(f"{snapshots_path}/upto={upto}")
     return int(upto)
+
+
+def _latest_by_batch(key: list[str]) -> Callable[[DataFrame], DataFrame]:
+    def merge(rows: DataFrame) -> DataFrame:
+        cols = [c for c in rows.columns if c not in key and c != BATCH_COL]
+        latest = rows.groupBy(*key).agg(
+            F.max_by(F.struct(*cols, BATCH_COL), F.col(BATCH_COL)).alias("r"))
+        return latest.select(*key, *[F.col(f"r.{c}").alias(c) for c in (*cols, BATCH_COL)])
+    return merge
+
+
+def _current_merge(rows: DataFrame) -> DataFrame:
+    return current_op.latest_per_key(rows.select(*current_op.VERSION_COLUMNS))
+
+
+def read_latest_per_key(spark: SparkSession, path: str, key: list[str],
+                        snapshots_path: str | None = None) -> DataFrame:
+    """For update-mode output: each key's row from its latest batch."""
+    merged, _ = _merged(spark, path, snapshots_path, _latest_by_batch(key))
+    return merged.drop(BATCH_COL)
+
+
+def compact_latest_per_key(spark: SparkSession, path: str, snapshots_path: str, key: list[str]) -> int:
+    """Snapshot the update-mode output of :func:`station_monthly_means` and similar jobs."""
+    return compact(spark, path, snapshots_path, _latest_by_batch(key))
+
+
+def read_current(spark: SparkSession, deltas_path: str, snapshots_path: str | None = None) -> DataFrame:
+    """Current reading per station-date: the newest snapshot merged with later batch deltas."""
+    merged, _ = _merged(spark, deltas_path, snapshots_path, _current_merge)
+    return merged.select(*current_op.CURRENT_COLUMNS)
+
+
+def compact_current(spark: SparkSession, deltas_path: str, snapshots_path: str) -> int:
+    """Snapshot the current readings so later reads merge only newer deltas."""
+    return compact(spark, deltas_path, snapshots_path, _current_merge)
