@@ -139,6 +139,29 @@ def yearly_temperature_anomalies(obs: DataFrame, first_year: int = BASE_FIRST_YE
     ).withColumn("anomaly", F.col("year_mean") - F.col("base_mean"))
 
 
+def monthly_temperature_anomalies(obs: DataFrame, first_year: int = BASE_FIRST_YEAR,
+                                  last_year: int = BASE_LAST_YEAR) -> DataFrame:
+    """Station-month mean temperature minus the station's base-period normal for that month.
+
+    Station-month sums come from one partial aggregate; the normal is rolled
+    up over a window per (station, calendar month), which holds one row per
+    year.
+    """
+    month_ok = (F.length("date_raw") >= 6) & periods.month_text(F.col("date_raw")).between("01", "12")
+    sm = obs.filter(month_ok).groupBy(
+        "station", F.substring("date_raw", 1, 6).alias("period"),
+        year_of(F.col("date_raw")).alias("year"),
+        periods.month_text(F.col("date_raw")).cast("int").alias("month"),
+    ).agg(F.sum("temp").alias("s"), F.count("temp").alias("n"))
+    in_base = F.col("year").between(first_year, last_year)
+    w = Window.partitionBy("station", "month")
+    base_n = F.sum(F.when(in_base, F.col("n"))).over(w)
+    normal = F.when(base_n > 0, F.sum(F.when(in_base, F.col("s"))).over(w) / base_n)
+    mean = F.when(F.col("n") > 0, F.col("s") / F.col("n"))
+    return sm.select("station", "period", "month", mean.alias("month_mean"), normal.alias("normal")) \
+        .withColumn("anomaly", F.col("month_mean") - F.col("normal"))
+
+
 def station_linear_trend(station_yearly: DataFrame, min_years: int = 10) -> DataFrame:
     """Least-squares slope of yearly mean temperature on year, per station."""
     s = station_yearly.filter(F.col("avg_temp").isNotNull()).withColumn("year", F.col("period").cast("int"))

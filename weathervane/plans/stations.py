@@ -77,6 +77,11 @@ def yearly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFram
     return climate.yearly_temperature_anomalies(load_observations(spark, data_dir))
 
 
+def monthly_temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-month mean temperature minus the station's 1991-2020 normal for that calendar month."""
+    return climate.monthly_temperature_anomalies(load_observations(spark, data_dir))
+
+
 def station_linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares slope of yearly mean temperature per station (10+ years)."""
     return climate.station_linear_trend(_station_trends(spark, data_dir, "year"))
@@ -446,3 +451,12 @@ SELECT load_id, file_path, byte_offset, landed_at, station, date_raw, temp, prcp
 
 OBSERVATION_REJECTS_SQL = _CTE + f"""
 SELECT load_id, file_path, byte_offset, line, status AS reason FROM classified WHERE status IN {_REJECTS}"""
+
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = _CTE + f""",
+sm AS (SELECT station, substr(date_raw, 1, 6) AS period, CAST(substr(date_raw, 5, 2) AS INTEGER) AS month,
+              avg(temp) AS month_mean
+       FROM obs WHERE {_MONTH_OK} GROUP BY 1, 2, 3),
+base AS (SELECT station, CAST(substr(date_raw, 5, 2) AS INTEGER) AS month, avg(temp) AS normal
+         FROM obs WHERE {_MONTH_OK} AND {_YEAR_INT} BETWEEN 1991 AND 2020 GROUP BY 1, 2)
+SELECT sm.station, sm.period, sm.month, sm.month_mean, base.normal, sm.month_mean - base.normal AS anomaly
+FROM sm LEFT JOIN base ON sm.station = base.station AND sm.month = base.month"""
