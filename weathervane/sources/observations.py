@@ -73,7 +73,12 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return with_tokens.select("*", *cols).drop("_f")
 
 
-def _reading(token: Column) -> Column:
+def mask_missing(token: Column) -> Column:
+    """A validated reading token as an int, null when it is the missing marker.
+
+    Masking is per measure, never a row filter, so a missing temperature
+    keeps the same row's precipitation and wind.
+    """
     value = token.try_cast("int")
     return F.when(value != F.lit(schema.MISSING_MARKER), value)
 
@@ -100,7 +105,7 @@ def observations_from_classified(classified: DataFrame) -> DataFrame:
         *LINE_COLUMNS,
         "station",
         "date_raw",
-        *[_reading(F.col(f"{m.name}_token")).alias(m.name) for m in schema.MEASURES],
+        *[mask_missing(F.col(f"{m.name}_token")).alias(m.name) for m in schema.MEASURES],
     )
 
 
