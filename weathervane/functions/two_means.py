@@ -11,14 +11,16 @@ Identical points are merged with a weight first; an optimal split never
 separates them.
 
 This is the per-group helper behind the regime analyses.  Each call sees one
-feature file or one table of yearly means, a few dozen points, so the
-enumeration (about ``8 * C(n, 3)`` candidate splits in three dimensions) is
-small; Spark distributes the groups.
+feature file or one table of yearly means, usually a few dozen points, and
+Spark distributes the groups.  Candidates (about ``8 * C(n, 3)`` splits in
+three dimensions) are generated and scored in fixed-size blocks, so memory
+stays bounded for any group size; one feature needs only a sort and prefix
+sums.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 
@@ -32,32 +34,39 @@ def _as_exact(points: np.ndarray) -> np.ndarray:
     return p.astype(np.int64) if span < 200_000 else p.astype(object)
 
 
+BLOCK = 4096  # candidate splits evaluated at a time, so memory stays bounded
+
+
 def _line_masks(t: np.ndarray) -> list[np.ndarray]:
     """Threshold splits of points at positions ``t`` along a line."""
     values = np.unique(t)
     return [t <= v for v in values]
 
 
-def _plane_masks(p: np.ndarray, normal: np.ndarray) -> list[np.ndarray]:
-    """Splits of coplanar points by lines inside their plane."""
+def _plane_blocks(p: np.ndarray, normal: np.ndarray):
+    """Splits of coplanar points by lines inside their plane, in blocks."""
     m = len(p)
-    masks = [np.zeros(m, dtype=bool), np.ones(m, dtype=bool)]
+    base = [np.zeros(m, dtype=bool), np.ones(m, dtype=bool)]
     if m <= 2:
-        masks += [np.arange(m) == 0, np.arange(m) == 1]
-        return masks
+        yield np.array(base + [np.arange(m) == 0, np.arange(m) == 1])
+        return
+    block = base
     for a, b in combinations(range(m), 2):
         along = p[b] - p[a]
         side_dir = np.cross(normal, along)
         s = (p - p[a]) @ side_dir
         pos = s > 0
         on = s == 0
-        sub = _line_masks(((p[on] - p[a]) @ along).astype(np.int64) if p.dtype != object
-                          else np.array([int(x) for x in (p[on] - p[a]) @ along]))
-        for sm in sub:
+        t = (p[on] - p[a]) @ along
+        for sm in _line_masks(np.array([int(x) for x in t]) if p.dtype == object else t.astype(np.int64)):
             mask = pos.copy()
             mask[on] = sm
-            masks.append(mask)
-    return masks
+            block.append(mask)
+        if len(block) >= BLOCK:
+            yield np.array(block)
+            block = []
+    if block:
+        yield np.array(block)
 
 
 def _affine_rank(p: np.ndarray) -> int:
@@ -65,69 +74,82 @@ def _affine_rank(p: np.ndarray) -> int:
     return int(np.linalg.matrix_rank(diffs)) if len(p) > 1 else 0
 
 
-def candidate_splits(points: np.ndarray) -> np.ndarray:
-    """Boolean matrix (splits x points) covering every hyperplane split.
+def _space_blocks(p: np.ndarray):
+    """Splits of points in general 3-D position: planes through every triple, in blocks."""
+    n = len(p)
+    seen = set()
+    triples_iter = combinations(range(n), 3)
+    while True:
+        chunk = np.array(list(islice(triples_iter, BLOCK)))
+        if len(chunk) == 0:
+            return
+        a, b, c = p[chunk[:, 0]], p[chunk[:, 1]], p[chunk[:, 2]]
+        normals = np.cross(b - a, c - a)
+        keep = np.any(normals != 0, axis=1)
+        chunk, a, normals = chunk[keep], a[keep], normals[keep]
+        if len(chunk) == 0:
+            continue
+        # side[t, i] = (p_i - a_t) . normal_t
+        side = np.einsum("tk,ik->ti", normals, p) - np.einsum("tk,tk->t", normals, a)[:, None]
+        pos = side > 0
+        on = side == 0
+        generic = on.sum(axis=1) == 3
+        rows = np.nonzero(generic)[0]
+        tri = chunk[rows]
+        out = [pos]
+        for bits in range(1, 8):
+            m = pos[rows].copy()
+            for k in range(3):
+                if bits >> k & 1:
+                    m[np.arange(len(rows)), tri[:, k]] = True
+            out.append(m)
+        yield np.concatenate(out, axis=0)
+        for t in np.nonzero(~generic)[0]:
+            idx = np.nonzero(on[t])[0]
+            # Every triple inside a plane with four or more points gives the
+            # same plane; enumerate its splits once.
+            key = idx.tobytes()
+            if key in seen:
+                continue
+            seen.add(key)
+            for sub in _plane_blocks(p[idx], normals[t]):
+                masks = np.repeat(pos[t][None, :], len(sub), axis=0)
+                masks[:, idx] = sub
+                yield masks
+
+
+def candidate_blocks(points: np.ndarray):
+    """Blocks of boolean rows (splits x points) covering every hyperplane split.
 
     ``points`` are distinct integer points with one to three coordinates.
     """
     p = _as_exact(points)
     n, d = p.shape
     if n == 1:
-        return np.ones((1, 1), dtype=bool)
+        yield np.ones((1, 1), dtype=bool)
+        return
     rank = _affine_rank(p)
     if rank <= 1:
         direction = next(p[i] - p[0] for i in range(1, n) if np.any(p[i] != p[0]))
         t = (p - p[0]) @ direction if d > 1 else (p[:, 0] - p[0, 0])
-        return np.array(_line_masks(np.asarray(t)))
+        yield np.array(_line_masks(np.asarray(t)))
+        return
     if d == 2 or rank == 2:
         if d == 2:
             p3 = np.concatenate([p, np.zeros((n, 1), dtype=p.dtype)], axis=1)
             normal = np.array([0, 0, 1], dtype=p.dtype)
         else:
             p3 = p
-            i, j = 1, next(k for k in range(2, n) if np.any(np.cross(p[1] - p[0], p[k] - p[0]) != 0))
-            normal = np.cross(p[i] - p[0], p[j] - p[0])
-        return np.array(_plane_masks(p3, normal))
-
-    # Three dimensions, points not coplanar: planes through every triple.
-    triples = np.array(list(combinations(range(n), 3)))
-    a, b, c = p[triples[:, 0]], p[triples[:, 1]], p[triples[:, 2]]
-    normals = np.cross(b - a, c - a)
-    keep = np.any(normals != 0, axis=1)
-    triples, a, normals = triples[keep], a[keep], normals[keep]
-    # side[t, i] = (p_i - a_t) . normal_t
-    side = np.einsum("tk,ik->ti", normals, p) - np.einsum("tk,tk->t", normals, a)[:, None]
-    pos = side > 0
-    on = side == 0
-    n_on = on.sum(axis=1)
-    masks = [pos]
-    generic = n_on == 3
-    rows = np.nonzero(generic)[0]
-    base = pos[rows]
-    tri = triples[rows]
-    for bits in range(1, 8):
-        m = base.copy()
-        for k in range(3):
-            if bits >> k & 1:
-                m[np.arange(len(rows)), tri[:, k]] = True
-        masks.append(m)
-    extra = []
-    seen = set()
-    for t in np.nonzero(~generic)[0]:
-        idx = np.nonzero(on[t])[0]
-        # Every triple inside a plane with four or more points gives the same
-        # plane; enumerate its splits once.
-        key = idx.tobytes()
-        if key in seen:
-            continue
-        seen.add(key)
-        for sm in _plane_masks(p[idx], normals[t]):
-            mask = pos[t].copy()
-            mask[idx] = sm
-            extra.append(mask)
-    if extra:
-        masks.append(np.array(extra))
-    return np.concatenate(masks, axis=0)
+            j = next(k for k in range(2, n) if np.any(np.cross(p[1] - p[0], p[k] - p[0]) != 0))
+            normal = np.cross(p[1] - p[0], p[j] - p[0])
+        yield from _plane_blocks(p3, normal)
+        return
+    yield from _space_blocks(p)
+
+
+def candidate_splits(points: np.ndarray) -> np.ndarray:
+    """All candidate splits as one matrix (for small point sets and tests)."""
+    return np.concatenate(list(candidate_blocks(points)), axis=0)
 
 
 def split_costs(points: np.ndarray, weights: np.ndarray, masks: np.ndarray) -> np.ndarray:
@@ -149,6 +171,18 @@ def split_costs(points: np.ndarray, weights: np.ndarray, masks: np.ndarray) -> n
     return cost
 
 
+def _best_on_a_line(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Cheapest split of sorted distinct 1-D values by prefix sums: O(n) after sorting."""
+    x = values.astype(float)
+    w = weights.astype(float)
+    cw, cs, cq = np.cumsum(w), np.cumsum(w * x), np.cumsum(w * x * x)
+    wa, sa = cw[:-1], cs[:-1]
+    wb, sb = cw[-1] - wa, cs[-1] - sa
+    cost = cq[-1] - sa * sa / wa - sb * sb / wb
+    k = int(np.argmin(cost))
+    return np.arange(len(x)) <= k
+
+
 def best_two_split(points: np.ndarray) -> np.ndarray | None:
     """Cluster number (1 or 2) of each row for the cheapest two-way split.
 
@@ -163,9 +197,15 @@ def best_two_split(points: np.ndarray) -> np.ndarray | None:
     inverse = np.asarray(inverse).reshape(-1)
     if len(uniq) < 2:
         return None
-    masks = candidate_splits(uniq)
-    costs = split_costs(uniq, counts, masks)
-    best = masks[int(np.argmin(costs))]
+    if uniq.shape[1] == 1:
+        best = _best_on_a_line(uniq[:, 0], counts)
+    else:
+        best, best_cost = None, np.inf
+        for block in candidate_blocks(uniq):
+            costs = split_costs(uniq, counts, block)
+            i = int(np.argmin(costs))
+            if costs[i] < best_cost:
+                best, best_cost = block[i].copy(), costs[i]
     w = counts.astype(float)
     ca = (uniq[best] * w[best, None]).sum(axis=0) / w[best].sum()
     cb = (uniq[~best] * w[~best, None]).sum(axis=0) / w[~best].sum()
