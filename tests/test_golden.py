@@ -159,3 +159,16 @@ def test_reads_raw_text_files(spark, tmp_path):
            for r in means.period_means(obs, "year").collect()}
     assert got == {"2000": (67, 27, 26), "2001": (67, 60, 27), "2003": (171, 3, 40), "2004": (-3, 3, 4)}
     assert lines.select("load_id").distinct().count() == 2
+
+
+def test_station_folders_round_trip_awkward_ids(spark, tmp_path):
+    from weathervane.sources import files
+
+    # Made-up station ids that need escaping in folder names, plus an empty one.
+    ids = ["", "A/B", "x=y", "tail ", "Ünï"]
+    lines = [f"{s},n,2001010{i + 1},{10 * i},0,0,-9999,0,0,0,0,0,0,5" for i, s in enumerate(ids)]
+    yearly = means.period_means(observations.parse_observations(lines_df(spark, lines)), "year", by=["station"])
+    out = str(tmp_path / "features")
+    files.write_feature_folders(yearly, out, "station")
+    got = sorted(tuple(r) for r in files.read_feature_folders(spark, out, "station").collect())
+    assert got == sorted((s, 2001, 10 * i, None, 5) for i, s in enumerate(ids))

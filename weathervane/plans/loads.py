@@ -32,6 +32,19 @@ def load_observations(lines: DataFrame, table_path: str, quarantine_path: str) -
     return lines.sparkSession.read.parquet(table_path)
 
 
+def quarantine_rejects(lines: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write every rejected line, with its reason, to a quarantine table; return it read back."""
+    rejects = observations.observation_rejects(lines)
+    rejects.write.partitionBy("reason").parquet(quarantine_path)
+    return lines.sparkSession.read.parquet(quarantine_path).select(
+        "load_id", "file_path", "byte_offset", "line", "reason")
+
+
+def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected landed lines, quarantined below the shared folder and read back."""
+    return quarantine_rejects(tables.read_obs_lines(spark, data_dir), tables.fresh_output(spark, "quarantine"))
+
+
 def load_observations_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``obs_lines`` into a fresh table below the shared folder and read it back."""
     root = tables.fresh_output(spark, "observations_load")
@@ -46,3 +59,7 @@ LOAD_OBSERVATIONS_TABLE_SQL = sql_parts.OBSERVATIONS_CTE + """
 SELECT load_id, file_path, byte_offset, landed_at, station, date_raw, temp, prcp, wind,
        CAST(substr(date_raw, 1, 4) AS INTEGER) AS year
 FROM obs"""
+
+OBSERVATION_REJECTS_SQL = sql_parts.OBSERVATIONS_CTE + """
+SELECT load_id, file_path, byte_offset, line, status AS reason FROM classified
+WHERE status IN ('short_record', 'short_date', 'bad_measure')"""

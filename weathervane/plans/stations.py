@@ -12,7 +12,7 @@ from weathervane.operators import climate, current, landing
 from weathervane.operators import means as means_op
 from weathervane.plans import sql_parts
 from weathervane.plans.reports import MEASURE_COLS, load_observations
-from weathervane.sources import tables
+from weathervane.sources import files, tables
 
 TREND_COLS = ("station", "period", "avg_temp", "avg_prcp", "avg_wind", "prev_period",
               "temp_trend", "prcp_trend", "wind_trend")
@@ -57,6 +57,14 @@ def decade_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return climate.decade_means(yearly).select("decade", *MEASURE_COLS)
 
 
+def station_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-station yearly means as feature CSVs, one folder per station, read back."""
+    out = tables.fresh_output(spark, "station_features")
+    yearly = means_op.period_means(load_observations(spark, data_dir), "year", by=["station"])
+    files.write_feature_folders(yearly, out, "station")
+    return files.read_feature_folders(spark, out, "station")
+
+
 def station_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, reporting days and valid readings per station-year."""
     return climate.station_year_coverage(load_observations(spark, data_dir))
@@ -191,13 +199,6 @@ def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_observations(spark, data_dir)
 
 
-def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed line the reader rejects, with the reason."""
-    from weathervane.sources import observations
-
-    return observations.observation_rejects(tables.read_obs_lines(spark, data_dir))
-
-
 
 # Reference SQL (DuckDB) stating what the queries above return -------------------------
 
@@ -449,9 +450,6 @@ WHERE o.temp IS DISTINCT FROM n.temp OR o.prcp IS DISTINCT FROM n.prcp OR o.wind
 PARSE_OBSERVATIONS_SQL = _CTE + """
 SELECT load_id, file_path, byte_offset, landed_at, station, date_raw, temp, prcp, wind FROM obs"""
 
-OBSERVATION_REJECTS_SQL = _CTE + f"""
-SELECT load_id, file_path, byte_offset, line, status AS reason FROM classified WHERE status IN {_REJECTS}"""
-
 MONTHLY_TEMPERATURE_ANOMALIES_SQL = _CTE + f""",
 sm AS (SELECT station, substr(date_raw, 1, 6) AS period, CAST(substr(date_raw, 5, 2) AS INTEGER) AS month,
               avg(temp) AS month_mean
@@ -460,3 +458,6 @@ base AS (SELECT station, CAST(substr(date_raw, 5, 2) AS INTEGER) AS month, avg(t
          FROM obs WHERE {_MONTH_OK} AND {_YEAR_INT} BETWEEN 1991 AND 2020 GROUP BY 1, 2)
 SELECT sm.station, sm.period, sm.month, sm.month_mean, base.normal, sm.month_mean - base.normal AS anomaly
 FROM sm LEFT JOIN base ON sm.station = base.station AND sm.month = base.month"""
+
+STATION_FEATURE_EXPORT_SQL = _CTE + f""", m AS ({_STATION_YEAR_MEANS})
+SELECT station, year, avg_temp, avg_prcp, avg_wind FROM m"""

@@ -88,3 +88,30 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("ignoreTrailingWhiteSpace", True)
             .option("mode", "FAILFAST")
             .csv(path))
+
+
+def write_feature_folders(features: DataFrame, path: str, key: str) -> None:
+    """Feature CSVs (header, NA for null) in one folder per ``key`` value, years in order.
+
+    The rows are already one per key and year, so gathering each key's rows
+    into one task is cheap and leaves one file per folder.
+    """
+    out = features.select(
+        key, F.col("year").alias(schema.FEATURE_HEADER[0]),
+        *[F.col(f"avg_{m.name}").alias(h) for m, h in zip(schema.MEASURES, schema.FEATURE_HEADER[1:])],
+    )
+    (out.repartition(key).sortWithinPartitions(key, schema.FEATURE_HEADER[0])
+     .write.partitionBy(key).option("header", True).option("nullValue", schema.NULL_TEXT).csv(path))
+
+
+def read_feature_folders(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Read :func:`write_feature_folders` output; the key comes from the folder names.
+
+    Spark names the folder of an empty key like that of a null one; keys are
+    never null, so a null folder value reads back as the empty string.
+    """
+    with_key = T.StructType(FEATURE_SCHEMA.fields + [T.StructField(key, T.StringType())])
+    df = (spark.read.schema(with_key).option("header", True).option("nullValue", schema.NULL_TEXT)
+          .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+          .option("mode", "FAILFAST").csv(path))
+    return df.select(F.coalesce(F.col(key), F.lit("")).alias(key), "year", "avg_temp", "avg_prcp", "avg_wind")
