@@ -7,33 +7,58 @@ the one from the latest landing: latest ``landed_at``, then greater
 over a total order, merging landings in any order, or the same landing
 twice, gives the same table; the merge is an upsert that is safe to repeat.
 
-All reductions are ``max_by``/``min_by`` aggregates, which Spark computes
-partially before the shuffle.
+The pick shuffles the rows once by (station, date_raw) and then runs two
+hash aggregates over that partitioning: within a load by byte offset, then
+across loads by an exact fixed-width rank of (landed_at, load_id).  No sort
+of the observations is needed.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ("station", "date_raw")
 READINGS = ("temp", "prcp", "wind")
 CURRENT_COLUMNS = (*KEY, *READINGS, "load_id", "landed_at")
+VERSION_COLUMNS = (*KEY, *READINGS, "load_id", "landed_at", "byte_offset")
 
+# Shifts that make both parts of the landing rank non-negative.
+_MICROS_SINCE_YEAR_ONE = 62135596800000000
+_LOAD_ID_SHIFT = 2 ** 63
 
-def precedence() -> Column:
-    """Order of landings: the greatest value wins."""
-    return F.struct("landed_at", "load_id", "byte_offset")
 
+def load_rank(landed_at: Column, load_id: Column) -> Column:
+    """(landed_at, load_id) as one exact, order-preserving ``decimal(38,0)``.
 
-VERSION_COLUMNS = (*KEY, *READINGS, "load_id", "landed_at", "byte_offset")
+    Microseconds since year 1 (at most 18 digits) times 10^20, plus load_id
+    shifted to be non-negative (at most 20 digits).  A fixed-width key lets
+    ``max_by``/``min_by`` run as hash aggregates.
+    """
+    micros = (F.unix_micros(landed_at).cast("decimal(19,0)")
+              + F.lit(Decimal(_MICROS_SINCE_YEAR_ONE))).cast("decimal(18,0)")
+    shifted = (load_id.cast("decimal(20,0)") + F.lit(Decimal(_LOAD_ID_SHIFT))).cast("decimal(20,0)")
+    return (micros * F.lit(Decimal(10) ** 20) + shifted).cast("decimal(38,0)")
+
+
+def _pick(rows: DataFrame, newest: bool) -> DataFrame:
+    """The newest (or first-landed) version per key, with its load and byte offset."""
+    by = F.max_by if newest else F.min_by
+    extreme = F.max if newest else F.min
+    per_load = rows.repartition(*KEY).groupBy(*KEY, "load_id", "landed_at").agg(
+        *[by(r, "byte_offset").alias(r) for r in READINGS],
+        extreme("byte_offset").alias("byte_offset"),
+    )
+    ranked = per_load.withColumn("_rank", load_rank(F.col("landed_at"), F.col("load_id")))
+    return ranked.groupBy(*KEY).agg(
+        *[by(c, "_rank").alias(c) for c in (*READINGS, "load_id", "landed_at", "byte_offset")])
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The highest-precedence row per (station, date_raw), with ``byte_offset`` kept."""
-    payload = [c for c in VERSION_COLUMNS if c not in KEY]
-    best = rows.groupBy(*KEY).agg(F.max_by(F.struct(*payload), precedence()).alias("c"))
-    return best.select(*KEY, *[F.col(f"c.{c}").alias(c) for c in payload])
+    return _pick(rows, newest=True).select(*VERSION_COLUMNS)
 
 
 def current_readings(obs: DataFrame) -> DataFrame:
@@ -67,11 +92,9 @@ def conflicting_readings(obs: DataFrame) -> DataFrame:
 
 def revision_changes(obs: DataFrame) -> DataFrame:
     """First-landed versus current reading, where they differ."""
-    payload = F.struct(*READINGS, "landed_at")
-    both = obs.groupBy(*KEY).agg(
-        F.min_by(payload, precedence()).alias("old"),
-        F.max_by(payload, precedence()).alias("new"),
-    )
+    old = _pick(obs, newest=False)
+    new = _pick(obs, newest=True)
+    both = old.alias("old").join(new.alias("new"), list(KEY))
     differs = None
     for r in READINGS:
         d = ~F.col(f"old.{r}").eqNullSafe(F.col(f"new.{r}"))
