@@ -181,14 +181,16 @@ def warming_streaks(station_yearly: DataFrame) -> DataFrame:
     runs = station_yearly.withColumn("_run", F.sum(F.when(flag, 0).otherwise(1)).over(w))
     per_run = runs.groupBy("station", "_run").agg(
         F.count_if(flag).alias("length"),
-        F.max(F.when(flag, F.col("period"))).alias("end_period"),
+        F.max(F.when(flag, F.col("ord"))).alias("end_year"),
     )
+    # Longest run first, then the latest: one numeric key keeps both steps hash aggregates.
+    score = F.col("length") * 100_000 + F.coalesce(F.col("end_year"), F.lit(0))
     best = per_run.groupBy("station").agg(
-        F.max(F.struct("length", "end_period")).alias("b"))
+        F.max("length").alias("longest"), F.max_by("end_year", score).alias("end_year"))
     return best.select(
         "station",
-        F.col("b.length").cast("int").alias("longest"),
-        F.when(F.col("b.length") > 0, F.col("b.end_period")).alias("end_period"),
+        F.col("longest").cast("int").alias("longest"),
+        F.when(F.col("longest") > 0, F.lpad(F.col("end_year").cast("string"), 4, "0")).alias("end_period"),
     )
 
 

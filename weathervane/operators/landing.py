@@ -25,7 +25,9 @@ def distinct_lines(lines: DataFrame, with_status: bool = True) -> DataFrame:
     cols = ["load_id", "byte_offset", (F.octet_length("line") + 1).alias("n_bytes")]
     if with_status:
         cols.append("status")
-    return narrow.select(*cols).dropDuplicates(["load_id", "byte_offset"])
+    # Copies of a line are identical, so every column is part of the
+    # de-duplication key: a hash aggregate with no string buffers.
+    return narrow.select(*cols).distinct()
 
 
 def load_attributes(lines: DataFrame) -> DataFrame:
@@ -130,14 +132,16 @@ def landing_delay_by_kind(obs: DataFrame, manifest: DataFrame) -> DataFrame:
 def unknown_station_lines(obs: DataFrame, stations: DataFrame) -> DataFrame:
     """Reporting stations absent from the registry, with rows and date range.
 
-    Observations are reduced per station before the anti-join.
+    The anti-join with the registry (one row per station, small enough for
+    Spark to broadcast by its measured size) runs on the scan side, so only
+    the few unregistered stations' rows reach the aggregate.
     """
-    per_station = obs.groupBy("station").agg(
+    unknown = obs.select("station", "date_raw").join(stations.select("station"), "station", "left_anti")
+    return unknown.groupBy("station").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("date_raw").alias("first_date_raw"),
         F.max("date_raw").alias("last_date_raw"),
     )
-    return per_station.join(stations.select("station"), "station", "left_anti")
 
 
 def station_registry_check(stations: DataFrame) -> DataFrame:
