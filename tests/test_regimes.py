@@ -158,3 +158,21 @@ def test_file_splits_are_no_worse_than_many_restarts(spark, data_root, dataset):
                 continue
             labels = usable[col].to_numpy(dtype=int)
             assert split_cost(pts, labels) <= _lloyd_best(pts) + 1e-6
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.integers(-30, 30), min_size=1, max_size=12), min_size=1, max_size=4))
+def test_spark_line_split_is_optimal(spark, groups):
+    rows = [(f"g{i}", j, v) for i, g in enumerate(groups) for j, v in enumerate(g)]
+    df = spark.createDataFrame(rows, "file_path string, line_no int, avg_temp long")
+    out = cl.assign_regimes(df, {"c": ("avg_temp",)}, ["file_path"]).collect()
+    for i, g in enumerate(groups):
+        got = [r for r in out if r["file_path"] == f"g{i}"]
+        assert len(got) == len(g)
+        pts = np.array([[r["avg_temp"]] for r in got])
+        labels = np.array([r["c"] for r in got])
+        if len(set(g)) < 2:
+            assert all(x is None for x in labels)
+            continue
+        assert split_cost(pts, labels) <= split_cost(pts, best_two_split(pts)) + 1e-6
+        assert pts[labels == 1].mean() < pts[labels == 2].mean()

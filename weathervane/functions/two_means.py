@@ -183,18 +183,21 @@ def _best_on_a_line(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return np.arange(len(x)) <= k
 
 
-def best_two_split(points: np.ndarray) -> np.ndarray | None:
+def best_two_split(points: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray | None:
     """Cluster number (1 or 2) of each row for the cheapest two-way split.
 
-    Rows are integer points, repeats allowed.  Cluster 1 has the smaller
-    centre, compared coordinate by coordinate.  Returns None when there are
-    fewer than two distinct points.
+    Rows are integer points, repeats allowed; ``weights`` counts how many
+    times each row occurs (default once).  Cluster 1 has the smaller centre,
+    compared coordinate by coordinate.  Returns None when there are fewer
+    than two distinct points.
     """
     pts = np.asarray(points, dtype=np.int64)
     if pts.ndim == 1:
         pts = pts[:, None]
-    uniq, inverse, counts = np.unique(pts, axis=0, return_inverse=True, return_counts=True)
+    uniq, inverse = np.unique(pts, axis=0, return_inverse=True)
     inverse = np.asarray(inverse).reshape(-1)
+    w_rows = np.ones(len(pts), dtype=np.int64) if weights is None else np.asarray(weights, dtype=np.int64)
+    counts = np.bincount(inverse, weights=w_rows, minlength=len(uniq))
     if len(uniq) < 2:
         return None
     if uniq.shape[1] == 1:

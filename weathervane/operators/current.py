@@ -7,10 +7,11 @@ the one from the latest landing: latest ``landed_at``, then greater
 over a total order, merging landings in any order, or the same landing
 twice, gives the same table; the merge is an upsert that is safe to repeat.
 
-The pick shuffles the rows once by (station, date_raw) and then runs two
-hash aggregates over that partitioning: within a load by byte offset, then
-across loads by an exact fixed-width rank of (landed_at, load_id).  No sort
-of the observations is needed.
+The pick is two hash aggregates: within a load by byte offset, then across
+loads by an exact fixed-width rank of (landed_at, load_id).  Both combine on
+the map side before their shuffle, so copies of one station-date, however
+many, are reduced in the task that read them; no sort of the observations
+is needed.
 """
 
 from __future__ import annotations
@@ -47,7 +48,7 @@ def _pick(rows: DataFrame, newest: bool) -> DataFrame:
     """The newest (or first-landed) version per key, with its load and byte offset."""
     by = F.max_by if newest else F.min_by
     extreme = F.max if newest else F.min
-    per_load = rows.repartition(*KEY).groupBy(*KEY, "load_id", "landed_at").agg(
+    per_load = rows.groupBy(*KEY, "load_id", "landed_at").agg(
         *[by(r, "byte_offset").alias(r) for r in READINGS],
         extreme("byte_offset").alias("byte_offset"),
     )
