@@ -176,3 +176,15 @@ def test_spark_line_split_is_optimal(spark, groups):
             continue
         assert split_cost(pts, labels) <= split_cost(pts, best_two_split(pts)) + 1e-6
         assert pts[labels == 1].mean() < pts[labels == 2].mean()
+
+
+def test_exact_split_reaches_the_optimum_restarts_can_miss(spark):
+    pts = np.array([[0], [1], [10], [11], [21], [22]])
+    assert split_cost(pts, best_two_split(pts)) == pytest.approx(101.5)
+    df = spark.createDataFrame([(int(v),) for v in pts[:, 0]], "avg_temp long")
+    runs = cl.kmeans_runs(df, ["avg_temp"], 2, seeds=range(8))
+    assert min(cost for _, cost, _ in runs) >= 101.5 - 1e-9
+    labelled = cl.assign_regimes(df, {"cluster": ("avg_temp",)}).collect()
+    labels = np.array([r["cluster"] for r in labelled])
+    values = np.array([[r["avg_temp"]] for r in labelled])
+    assert split_cost(values, labels) == pytest.approx(101.5)
