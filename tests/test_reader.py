@@ -83,3 +83,11 @@ def test_grain_rejects(spark):
 def test_twelve_digit_dates_fall_in_their_month(spark):
     obs = observations.parse_observations(lines_df(spark, [_with(2, "199501011200")]))
     assert periods.with_period(obs, "month").select(F.col("period")).first()["period"] == "199501"
+
+
+def test_null_line_is_a_short_record(spark):
+    import datetime as dt
+
+    df = spark.createDataFrame([(1, "f", 0, None, dt.datetime(2020, 1, 1))],
+                               "load_id long, file_path string, byte_offset long, line string, landed_at timestamp")
+    assert [r["reason"] for r in observations.observation_rejects(df).collect()] == ["short_record"]

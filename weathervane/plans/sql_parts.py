@@ -22,7 +22,7 @@ classified AS (
            f[1] AS station, f[3] AS date_raw,
            f[4] AS temp_token, f[7] AS prcp_token, f[14] AS wind_token,
            CASE
-             WHEN len(f) < 14 THEN 'short_record'
+             WHEN f IS NULL OR len(f) < 14 THEN 'short_record'
              WHEN NOT regexp_full_match(f[3], '[0-9]+') THEN 'skipped'
              WHEN length(f[3]) < 4 THEN 'short_date'
              WHEN NOT (regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS INTEGER) IS NOT NULL

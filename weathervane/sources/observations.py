@@ -57,7 +57,7 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         ok = is_int32_token(tok)
         measures_ok = ok if measures_ok is None else measures_ok & ok
     status = (
-        F.when(F.size(f) < schema.MIN_FIELDS, F.lit(schema.SHORT_RECORD))
+        F.when(f.isNull() | (F.size(f) < schema.MIN_FIELDS), F.lit(schema.SHORT_RECORD))
         .when(~date.rlike(_DIGITS), F.lit(schema.STATUS_SKIPPED))
         .when(F.length(date) < 4, F.lit(schema.SHORT_DATE))
         .when(~measures_ok, F.lit(schema.BAD_MEASURE))
