@@ -43,3 +43,11 @@ def test_keyed_export_has_no_shuffle(spark, data_root, tmp_path):
     out = classified.select(text.keyed_readings_line(
         F.col("date_raw"), [F.col("temp_token"), F.col("prcp_token"), F.col("wind_token")]).alias("line"))
     assert "Exchange" not in _plan(out)
+
+
+def test_full_data_aggregates_are_hash_aggregates(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    for df in (stations.upsert_current_observations(spark, d), stations.revision_changes(spark, d),
+               stations.file_quality_summary(spark, d), stations.reject_rate_by_sender(spark, d),
+               stations.warming_streaks(spark, d), reports.yearly_means(spark, d)):
+        assert "SortAggregate" not in _plan(df)
