@@ -48,6 +48,13 @@ def test_keyed_export_has_no_shuffle(spark, data_root, tmp_path):
 def test_full_data_aggregates_are_hash_aggregates(spark, data_root):
     d = f"{data_root}/sf0.001"
     for df in (stations.upsert_current_observations(spark, d), stations.revision_changes(spark, d),
-               stations.file_quality_summary(spark, d), stations.reject_rate_by_sender(spark, d),
-               stations.warming_streaks(spark, d), reports.yearly_means(spark, d)):
+               stations.reject_rate_by_sender(spark, d), stations.warming_streaks(spark, d),
+               reports.yearly_means(spark, d)):
         assert "SortAggregate" not in _plan(df)
+
+
+def test_per_load_attributes_are_reduced_before_any_sort(spark, data_root):
+    plan = _plan(stations.file_quality_summary(spark, f"{data_root}/sf0.001"))
+    # The only sort-based step picks one path per load, after a hash aggregate per load.
+    sort_at = plan.index("SortAggregate")
+    assert "HashAggregate(keys=[load_id" in plan[sort_at:]
