@@ -1,0 +1 @@
+"""Column expressions and small helpers: period keys, report text, the exact two-way split."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over a folder of landing files."""
