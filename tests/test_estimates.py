@@ -95,3 +95,13 @@ def test_cost_by_k_and_restarts(spark, data_root):
     restarts = regimes.kmeans_restart_costs(spark, d).collect()
     kept = [r for r in restarts if r["kept"]]
     assert len(kept) == 1 and kept[0]["cost"] == min(r["cost"] for r in restarts)
+
+
+def test_sampled_standard_errors(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    rows = estimates.sampled_yearly_means(spark, d, fraction=0.5).collect()
+    for r in rows:
+        for m in ("temp", "prcp", "wind"):
+            se, n = r[f"se_{m}"], r[f"n_{m}"]
+            assert (se is None) == (n <= 1)
+            assert se is None or se >= 0

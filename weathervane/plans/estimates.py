@@ -68,13 +68,17 @@ def sampled_yearly_means(spark: SparkSession, data_dir: str, fraction: float = 0
                          seed: int = 7) -> DataFrame:
     """Yearly means estimated from a Bernoulli sample of observations.
 
-    Returns the sampled sums, counts and truncated means per year, plus
-    ``est_rows``, the sampled row count scaled back by the fraction.
+    Per year and measure: the sampled count, the truncated mean of the
+    sample, and the standard error of that mean (sample standard deviation
+    over the square root of the count), so the fraction can be judged.
     """
-    obs = load_observations(spark, data_dir).sample(fraction=fraction, seed=seed)
-    m = means_op.period_means(obs, "year")
-    return m.select(
+    obs = periods.with_period(load_observations(spark, data_dir).sample(fraction=fraction, seed=seed), "year")
+    aggs = [*means_op.sum_count_aggs()]
+    for m in means_op.MEASURE_NAMES:
+        aggs.append((F.stddev_samp(m) / F.sqrt(F.count(m))).alias(f"se_{m}"))
+    sampled = means_op.with_means(obs.groupBy("period", "year").agg(*aggs))
+    return sampled.select(
         "period", "year",
-        *[c for mm in means_op.MEASURE_NAMES for c in (f"n_{mm}", f"avg_{mm}")],
+        *[c for m in means_op.MEASURE_NAMES for c in (f"n_{m}", f"avg_{m}", f"se_{m}")],
         F.lit(fraction).alias("fraction"),
     )
