@@ -82,3 +82,17 @@ def test_station_months_survive_compaction(spark, tmp_path):
         got = {r["period"]: (r["sum_temp"], r["n_temp"], r["avg_temp"])
                for r in landings.read_latest_per_key(spark, out, ["station", "period"], snapshots).collect()}
         assert got == want
+
+
+def test_streams_read_raw_text_landings(spark, tmp_path):
+    from tests.helpers import HEADER
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    (landing / "a.csv").write_text("\n".join([HEADER, _line("20000115", 10), _line("20010115", 30)]) + "\n")
+    landings.yearly_means(landings.landed_text_files(spark, str(landing)), out, ckpt).awaitTermination()
+    (landing / "b.csv").write_text("\n".join([HEADER, _line("20000215", 20), "short,line"]) + "\n")
+    landings.yearly_means(landings.landed_text_files(spark, str(landing)), out, ckpt).awaitTermination()
+    got = {r["period"]: (r["sum_temp"], r["n_temp"]) for r in landings.read_latest_snapshot(spark, out).collect()}
+    assert got == {"2000": (30, 2), "2001": (30, 1)}

@@ -28,7 +28,14 @@ def read_observation_text(spark: SparkSession, path: str) -> DataFrame:
     not report line offsets, so ``byte_offset`` is null; use the landing
     table when exact line identity is needed.
     """
-    raw = spark.read.text(path)
+    return as_landed_lines(spark.read.text(path))
+
+
+def as_landed_lines(raw: DataFrame) -> DataFrame:
+    """Text-source rows (``value`` plus file metadata) in the ``obs_lines`` layout.
+
+    Works on batch and streaming text sources alike.
+    """
     meta = F.col("_metadata")
     return raw.select(
         F.xxhash64(meta["file_path"], meta["file_modification_time"]).alias("load_id"),

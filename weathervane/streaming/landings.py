@@ -27,7 +27,7 @@ from weathervane.operators import current as current_op
 from weathervane.operators import means as means_op
 from weathervane.operators import trends as trends_op
 from weathervane.operators.climate import calendar_date, utc_date
-from weathervane.sources import observations, tables
+from weathervane.sources import files, observations, tables
 
 LINE_SCHEMA = T.StructType([
     T.StructField("load_id", T.LongType()),
@@ -48,6 +48,19 @@ def landed_lines(spark: SparkSession, landing_path: str, max_files_per_trigger:
     return reader.parquet(landing_path)
 
 
+def landed_text_files(spark: SparkSession, landing_path: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming landed lines read from raw text files, one landing per file.
+
+    Same layout as :func:`landed_lines`; ``byte_offset`` is null because the
+    text source does not report line offsets.
+    """
+    reader = spark.readStream
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return files.as_landed_lines(reader.text(landing_path))
+
+
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
