@@ -188,3 +188,10 @@ def test_exact_split_reaches_the_optimum_restarts_can_miss(spark):
     labels = np.array([r["cluster"] for r in labelled])
     values = np.array([[r["avg_temp"]] for r in labelled])
     assert split_cost(values, labels) == pytest.approx(101.5)
+
+
+def test_full_scale_split_needs_two_distinct_points(spark):
+    df = spark.createDataFrame([("s", "2000", 1, 1, 1), ("t", "2001", 1, 1, 1)],
+                               "station string, period string, avg_temp long, avg_prcp long, avg_wind long")
+    with pytest.raises(ValueError):
+        cl.stable_two_means(df)
