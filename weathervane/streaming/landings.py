@@ -84,14 +84,15 @@ def _foreach(out_path: str, transform: Callable[[DataFrame], DataFrame]):
 
 def ingest_observations(lines: DataFrame, table_path: str, quarantine_path: str,
                         checkpoint: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """Append parsed observations and rejects to two tables, exactly once.
+    """Append parsed observations (partitioned by year) and rejects to two tables, exactly once.
 
     Two file-sink queries share the source; each has its own checkpoint.
     """
-    obs = observations.parse_observations(lines)
+    obs = observations.parse_observations(lines).withColumn(
+        "year", periods.year_key(F.col("date_raw")).cast("int"))
     rejects = observations.observation_rejects(lines)
-    q1 = _start(obs.writeStream.format("parquet").outputMode("append").option("path", table_path),
-                f"{checkpoint}/observations", trigger)
+    q1 = _start(obs.writeStream.format("parquet").outputMode("append").partitionBy("year")
+                .option("path", table_path), f"{checkpoint}/observations", trigger)
     q2 = _start(rejects.writeStream.format("parquet").outputMode("append").option("path", quarantine_path),
                 f"{checkpoint}/quarantine", trigger)
     return [q1, q2]
