@@ -36,3 +36,14 @@ def test_query_matches_sql(spark, data_root, connections, dataset, module, query
 
 def test_every_sql_has_a_query():
     assert len(CASES) >= 50
+
+
+@pytest.mark.parametrize("query", ["landing_delay_by_kind", "station_activity_span", "upsert_current_observations"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, connections, query):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        df = getattr(stations, query)(spark, f"{data_root}/sf0.001")
+        assert_same_rows(df, connections["sf0.001"], getattr(stations, f"{query.upper()}_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
