@@ -195,3 +195,29 @@ def test_full_scale_split_needs_two_distinct_points(spark):
                                "station string, period string, avg_temp long, avg_prcp long, avg_wind long")
     with pytest.raises(ValueError):
         cl.stable_two_means(df)
+
+
+def test_chunked_file_windows_match_a_single_window(spark, monkeypatch):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(cl, "LINE_BLOCK", 2)
+    rng = np.random.default_rng(5)
+    rows = []
+    for f in ("a", "b"):
+        for line_no in range(1, 40):
+            rows.append((f, line_no, int(rng.integers(1990, 1996)), 100, 200, 300,
+                         int(rng.integers(1, 3)), int(rng.integers(1, 3))))
+    df = spark.createDataFrame(rows, "file_path string, line_no long, year int, avg_temp long, avg_prcp long, "
+                                     "avg_wind long, cluster_all int, cluster_temp int")
+    w = Window.partitionBy("file_path").orderBy("year", "line_no")
+    want_rank = {(r["file_path"], r["line_no"]): r["rk"]
+                 for r in df.select("file_path", "line_no", F.row_number().over(w).alias("rk")).collect()}
+    got_rank = {(r["file_path"], r["line_no"]): r["rank_in_file"] for r in cl.scatter_points(df).collect()}
+    assert got_rank == want_rank
+    prev = df.select("file_path", "line_no", "year", "cluster_all",
+                     F.lag("year").over(w).alias("py"), F.lag("cluster_all").over(w).alias("pc"))
+    want = sorted((r["file_path"], r["line_no"], r["year"], r["py"], r["pc"], r["cluster_all"])
+                  for r in prev.filter("pc is not null and pc != cluster_all").collect())
+    got = sorted(tuple(r) for r in cl.regime_changes(df).collect())
+    assert got == want

@@ -62,6 +62,25 @@ def with_previous(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (),
     return joined.select(*keep, *fixed)
 
 
+def with_row_numbers(df: DataFrame, by: Sequence[str], ord_col: str, chunk: Column,
+                     name: str = "row_number") -> DataFrame:
+    """Number rows 1, 2, ... in ``ord_col`` order within each ``by`` group, chunk by chunk.
+
+    ``chunk`` never decreases along ``ord_col``.  Rows are numbered within
+    each chunk in parallel and shifted by the sizes of the earlier chunks
+    (a table with one row per chunk), so a very large group is never
+    numbered in one task.
+    """
+    keyed = df.withColumn("_chunk", chunk)
+    inner = keyed.withColumn("_rn", F.row_number().over(Window.partitionBy(*by, "_chunk").orderBy(ord_col)))
+    sizes = keyed.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_chunk", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    cond = [inner[k].eqNullSafe(offsets[k]) for k in [*by, "_chunk"]]
+    joined = inner.join(offsets, cond, "inner").drop(*[offsets[k] for k in [*by, "_chunk"]])
+    return joined.withColumn(name, (F.col("_offset") + F.col("_rn")).cast("int")).drop("_chunk", "_rn", "_offset")
+
+
 def with_trends(means: DataFrame, grain: str = "year", mode: str = "corrected",
                 by: Sequence[str] = (), row_numbers: bool = False,
                 chunk: Column | None = None) -> DataFrame:
