@@ -8,13 +8,14 @@ station holding a large share of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathervane.functions import periods
 from weathervane.operators import means as means_op
 from weathervane.operators.climate import year_of
 from weathervane.plans.reports import load_observations
+from weathervane.sources import tables
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -53,15 +54,15 @@ def approx_wind_median_by_station(spark: SparkSession, data_dir: str,
 def heavy_hitter_stations(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """Stations with more than ``share`` of all observations.
 
-    Per-station counts are partial aggregates, so the result is exact; the
-    share test runs over the per-station table, one row per station.
+    Per-station counts are partial aggregates, so the result is exact.  The
+    per-station table is written once below the shared folder; the total is
+    one number summed from it, and the share test is a plain filter.
     """
+    tables.ensure_checkpoint_dir(spark)
     per_station = load_observations(spark, data_dir).groupBy("station").agg(
-        F.count(F.lit(1)).alias("est_rows"))
-    total = F.sum("est_rows").over(Window.partitionBy())
-    return (per_station.withColumn("_total", total)
-            .filter(F.col("est_rows") > F.col("_total") * share)
-            .select("station", "est_rows"))
+        F.count(F.lit(1)).alias("est_rows")).checkpoint(eager=True)
+    total = per_station.agg(F.sum("est_rows")).first()[0] or 0
+    return per_station.filter(F.col("est_rows") > F.lit(total * share)).select("station", "est_rows")
 
 
 def sampled_yearly_means(spark: SparkSession, data_dir: str, fraction: float = 0.1,
