@@ -10,11 +10,11 @@ found in many groups last, since they say little.
    bounds the overlap that the rest can add, so few pairs are left to verify.
 2. Groups with too few rare shingles in that range (short documents, or parts
    of large families of copies) meet again over all their shingles.
-3. Groups still made of frequent shingles belong to large families.  There a
-   few members at a time are compared with all others, until the members not
-   yet compared are all linked; no list is ever paired with itself.
+3. Groups still made of frequent shingles belong to large families of copies.
+   Families are compared block by block, and each task returns only links that
+   join something new, never all pairs.
 
-Every candidate pair is verified on the whole shingle sets.
+Every link is verified on the whole shingle sets.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -35,7 +36,7 @@ SHINGLE_WORDS = 5
 FREQUENT = 16  # a shingle in more groups than this is frequent
 DOCUMENT, SHINGLE, IN_RANGE, FREQUENT_SHINGLES, PAIR = range(5)
 MOST_BROADCAST_ROWS = 1_000_000
-LEADERS = 8
+BLOCK = 512
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -262,7 +263,7 @@ def verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     return map_texts(both, "a long, b long", rows, ("a", "b", "text", "other"))
 
 
-def _family_lists(docs: DataFrame) -> DataFrame:
+def _family_keys(docs: DataFrame) -> DataFrame:
     """Groups by the rarest quarter of their shingles (``key``), and by size so that only near sizes meet."""
     shingles = map_texts(docs, "token long, a long, n int", lambda: lambda _, text: [
         (int(t), g, len(s)) for s in [shingle_set(text)] for g in [group_of(s)] for t in s.view(np.int64)]).checkpoint()
@@ -271,49 +272,56 @@ def _family_lists(docs: DataFrame) -> DataFrame:
     band = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
     return (shingles.join(rarity, "token").withColumn("place", F.row_number().over(rarest_first))
             .where((F.col("place") <= prefix_length(F.col("n"))) & (F.col("groups") > 1))
-            .withColumn("last", F.col("place") == F.max("place").over(Window.partitionBy("a")))
-            .select("a", "n", "last", F.explode(F.array(F.xxhash64("token", band), F.xxhash64("token", band + 1)))
+            .select("a", "n", F.explode(F.array(F.xxhash64("token", band), F.xxhash64("token", band + 1)))
                     .alias("key")).checkpoint())
 
 
-def _family_links(docs: DataFrame, groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Links among groups that share even their rarest shingles with many others.
+def _family_links(docs: DataFrame) -> DataFrame:
+    """Links that connect the similar ones among groups that share even their rarest shingles with many others.
 
-    Each round takes a few members per list, from the smallest components
-    first, and compares them with the members of other components.  A list is
-    done when all members that were never taken are in one component, since
-    every other pair has been compared.  The first round uses one list per
-    group, which joins most of each family at little cost.
+    Groups that meet at a key, directly or through others, are one family.  A
+    family is cut into blocks of near sizes, and each two blocks of possibly
+    similar sizes are compared in a task of their own, which returns only the
+    links that join something new: fewer than the groups it read.
     """
-    lists = _family_lists(docs)
-    taken = None
-    first = True
-    while True:
-        components = connected_components(links).withColumnRenamed("node", "a")
-        sizes = components.groupBy("component").agg(F.count("a").alias("size"))
-        state = (lists.join(components.join(sizes, "component"), "a", "left")
-                 .withColumn("component", F.coalesce("component", "a")).withColumn("size", F.coalesce("size", F.lit(1))))
-        if first:
-            state = state.where("last")
-        waiting = state if taken is None else state.join(taken, ["key", "a"], "left_anti")
-        open_lists = waiting.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_lists = open_lists.where("low < high").select("key")
-        order = Window.partitionBy("key").orderBy("size", "a")
-        leaders = (waiting.join(open_lists, "key").withColumn("place", F.row_number().over(order))
-                   .where(F.col("place") <= LEADERS).select("key", "a", "n", "component").checkpoint())
-        if leaders.isEmpty():
-            if not first:
-                return links
-            first = False
-            continue
-        others = state.select("key", F.col("a").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-        pairs = (leaders.join(others, "key").where("component <> other")
-                 .where(4 * F.least("n", "m") >= 3 * F.greatest("n", "m"))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        links = links.union(verified(docs, groups, pairs)).checkpoint()
-        now = leaders.select("key", "a")
-        taken = (now if taken is None else taken.union(now)).checkpoint()
-        first = False
+    keys = _family_keys(docs)
+    hubs = keys.groupBy("key").agg(F.min("a").alias("b"))
+    families = connected_components(keys.join(hubs, "key").select("a", "b")).withColumnRenamed("node", "a")
+    by_size = Window.partitionBy("component").orderBy("n", "a")
+    placed = (families.join(keys.select("a", "n").distinct(), "a")
+              .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)).checkpoint())
+    blocks = placed.groupBy("component", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    later = blocks.select("component", F.col("block").alias("other"), F.col("least").alias("other_least"))
+    meetings = (blocks.join(later, "component")
+                .where((F.col("block") <= F.col("other")) & (3 * F.col("other_least") <= 4 * F.col("most")))
+                .select("component", F.struct("block", "other").alias("meeting"),
+                        F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
+    texts = map_texts(docs, "a long, text string", lambda: lambda _, text: [(group_of(shingle_set(text)), text)])
+    return (placed.join(meetings, ["component", "block"]).join(texts.dropDuplicates(["a"]), "a")
+            .select("component", "meeting", "a", "text")
+            .groupBy("component", "meeting").applyInPandas(_joining_links, "a long, b long"))
+
+
+def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
+    """A spanning forest of the similarity links among a few sets."""
+    names = members["a"].to_numpy()
+    sets = [shingle_set(text) for text in members["text"]]
+    sizes = np.array([len(s) for s in sets])
+    starts = np.r_[0, np.cumsum(sizes)[:-1]]
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    inside = np.zeros(codes.max() + 1, bool)
+    component = np.arange(len(sets))
+    links = []
+    for i, start in enumerate(starts):
+        own = codes[start:start + sizes[i]]
+        inside[own] = True
+        common = np.add.reduceat(inside[codes], starts, dtype=np.int64)
+        inside[own] = False
+        for j in np.flatnonzero(100 * common >= 75 * (sizes + sizes[i] - common)):
+            if component[j] != component[i]:
+                component[component == component[j]] = component[i]
+                links.append((names[i], names[j]))
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -330,7 +338,7 @@ def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         links = links.union(verified(few, regrouped, _likely_pairs(again, regrouped))).checkpoint()
         families = _unsettled(regrouped).checkpoint()
         if not families.isEmpty():
-            links = _family_links(_documents_of(docs, families), families, links)
+            links = links.union(_family_links(_documents_of(docs, families))).checkpoint()
     members = met.where(F.col("kind") == DOCUMENT).select(F.col("value").alias("doc_id"), "a", "n")
     return members, groups, links
 
