@@ -23,5 +23,7 @@ def _imports(path: pathlib.Path) -> set[str]:
 def test_library_imports_only_itself_and_public_packages():
     allowed = {"weathervane", "pyspark", "numpy", "pandas", "__future__", "collections", "dataclasses",
                "decimal", "itertools", "uuid", "sys", "argparse", "inspect"}
-    for path in ROOT.rglob("*.py"):
+    # Optional parts have packages of their own.
+    for path in set(ROOT.rglob("*.py")) - set(ROOT.glob("llm/*.py")):
+        assert "weathervane.llm" not in path.read_text(), path
         assert _imports(path) <= allowed, (path, _imports(path) - allowed)

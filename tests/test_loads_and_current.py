@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from tests.helpers import lines_df
+from weathervane.functions import periods
 from weathervane.operators import current
 from weathervane.plans import loads
 from weathervane.sources import observations
+from weathervane.sources.files import read_feature_csv
 
 # Made-up readings: one station-date landed three times (original, reload, revision).
 ORIGINAL = ["A,x,20000101,10,0,0,5,0,0,0,0,0,0,7", "A,x,20000102,11,0,0,6,0,0,0,0,0,0,8"]
@@ -25,14 +27,39 @@ def _key_rows(df):
     return sorted((r["station"], r["date_raw"], r["temp"], r["prcp"], r["wind"], r["load_id"]) for r in df.collect())
 
 
-def test_rerun_replaces_the_table(spark, tmp_path):
-    lines = lines_df(spark, ORIGINAL + REVISED + ["short,line"])
-    table, quarantine = str(tmp_path / "obs"), str(tmp_path / "quarantine")
-    first = loads.load_observations(lines, table, quarantine).count()
-    again = loads.load_observations(lines, table, quarantine)
-    assert first == again.count() == 3
-    assert {r["year"] for r in again.collect()} == {2000}
-    assert spark.read.parquet(quarantine).count() == 1
+def test_loads_keep_other_batches_and_replace_their_own(spark, tmp_path):
+    path = str(tmp_path / "obs")
+    early = lines_df(spark, ORIGINAL + ["short,line"], load_id=1, landed_at=dt.datetime(2000, 2, 1))
+    late = lines_df(spark, REVISED, load_id=2, landed_at=dt.datetime(2001, 1, 1))
+    for lines in (early, late, late):
+        loads.load_landings(lines, path)
+    rows = loads.loaded_observations(spark, path).collect()
+    assert sorted((r["load_id"], r["date_raw"], r["year"]) for r in rows) == [
+        (1, "20000101", 2000), (1, "20000102", 2000), (2, "20000101", 2000)]
+    assert [r["reason"] for r in loads.loaded_rejects(spark, path).collect()] == ["short_record"]
+    counts = {(r["batch"], r["year"]): r["n_rows"] for r in loads.loaded_rows_by_batch(spark, path).collect()}
+    assert counts == {(2000, 2000): 2, (2000, None): 1, (2001, 2000): 1}
+
+
+def test_loads_without_rejects_or_without_observations(spark, tmp_path):
+    clean, bad, nothing = (str(tmp_path / name) for name in ("clean", "bad", "nothing"))
+    loads.load_landings(lines_df(spark, ORIGINAL), clean)
+    loads.load_landings(lines_df(spark, ["short,line"]), bad)
+    loads.load_landings(lines_df(spark, []), nothing)
+    assert loads.loaded_rejects(spark, clean).count() == 0
+    assert loads.loaded_observations(spark, bad).count() == 0
+    assert loads.loaded_observations(spark, nothing).count() == 0
+
+
+def test_winter_after_the_last_four_digit_year(spark):
+    obs = observations.parse_observations(lines_df(spark, ["A,x,99991201,10,0,0,5,0,0,0,0,0,0,7"]))
+    assert [r["period"] for r in periods.with_period(obs, "season").collect()] == ["10000Winter"]
+
+
+def test_legacy_feature_file_keeps_its_first_year(spark, tmp_path):
+    (tmp_path / "old.txt").write_text("1975\t,151,275,1685\n1976\t,150,270,NA\n")
+    rows = read_feature_csv(spark, str(tmp_path / "old.txt")).collect()
+    assert [tuple(r) for r in rows] == [(1975, 151, 275, 1685), (1976, 150, 270, None)]
 
 
 def test_current_reading_is_latest_landing(spark):

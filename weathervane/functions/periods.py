@@ -125,8 +125,8 @@ def with_period(obs: DataFrame, grain: str = "year", mode: str = "corrected",
     return (
         obs.select("*", season.alias("season"), season_year.alias("season_year"))
         .withColumn("season_index", F.col("season_year") * 4 + season_number(F.col("season")))
-        .withColumn("period", F.concat(F.lpad(F.col("season_year").cast("string"), 4, "0"),
-                                       F.col("season")))
+        # At least four digits; the winter after December 9999 has five.
+        .withColumn("period", F.concat(F.format_string("%04d", F.col("season_year")), F.col("season")))
         .withColumn("ord", F.col("season_index"))
     )
 

@@ -84,12 +84,14 @@ def write_feature_csv(features: DataFrame, path: str, num_files: int | None = No
 
 
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read feature CSV files written by :func:`write_feature_csv`.
+    """Read feature CSV files: those of :func:`write_feature_csv`, or legacy ones without a header.
 
     Spaces and tabs around values are ignored, and ``NA`` reads as null.
     """
+    first = spark.read.text(path).where(F.trim("value") != "").first()
+    has_header = first is None or not first.value.strip()[:1].isdigit()
     return (spark.read.schema(FEATURE_SCHEMA)
-            .option("header", True)
+            .option("header", has_header)
             .option("nullValue", schema.NULL_TEXT)
             .option("ignoreLeadingWhiteSpace", True)
             .option("ignoreTrailingWhiteSpace", True)

@@ -177,11 +177,13 @@ def watermarked_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
     behind the watermark are dropped as too late.  As everywhere in
     Structured Streaming, rows are judged late against the watermark of the
     previous micro-batch, so lateness takes effect one batch after the
-    watermark moves.
+    watermark moves.  Rows dated more than a day after they landed are left
+    out: one of them would close every month before it.
     """
     obs = observations.parse_observations(lines)
     day = calendar_date(F.col("date_raw"))
-    timed = (obs.filter(day.isNotNull())
+    # A date after its own landing is a typing error; it must not move the watermark.
+    timed = (obs.filter(day.isNotNull() & (day <= F.date_add(F.to_date("landed_at"), 1)))
              .withColumn("month_start", F.date_trunc("MONTH", day.cast("timestamp")))
              .withWatermark("month_start", allowance))
     sums = timed.groupBy("month_start").agg(*means_op.sum_count_aggs())
@@ -236,7 +238,8 @@ def compact(spark: SparkSession, deltas_path: str, snapshots_path: str,
     if upto is None:
         done = tables.committed_subfolders(spark, snapshots_path, "upto=")
         return max((int(n.split("=", 1)[1]) for n in done), default=-1)
-    merged.write.parquet(f"{snapshots_path}/upto={upto}")
+    # Deltas begin after the newest committed snapshot, so a folder of this name is a write that failed.
+    merged.write.mode("overwrite").parquet(f"{snapshots_path}/upto={upto}")
     return int(upto)
 
 
