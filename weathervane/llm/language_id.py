@@ -178,7 +178,7 @@ def _table(columns: list[dict], value) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], np.log(values[order])
 
 
-def training_words(docs: DataFrame, is_training: Column, rows_per_language: int = 1500) -> DataFrame:
+def training_words(docs: DataFrame, is_training: Column, rows_per_language: int = 1000) -> DataFrame:
     """``lang``, ``word`` and ``times`` over a bounded sample of labelled documents.
 
     At most ``rows_per_language`` documents of each language, chosen by a hash
@@ -198,7 +198,7 @@ def training_words(docs: DataFrame, is_training: Column, rows_per_language: int
             .groupBy("lang", "word").agg(F.sum("times").alias("times")))
 
 
-def train(docs: DataFrame, is_training: Column, rows_per_language: int = 1500) -> Models:
+def train(docs: DataFrame, is_training: Column, rows_per_language: int = 1000) -> Models:
     """Fit a model per language on :func:`training_words`, which bounds what reaches the driver."""
     counts: dict[str, Counter] = defaultdict(Counter)
     for row in training_words(docs, is_training, rows_per_language).toLocalIterator():
