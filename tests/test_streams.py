@@ -53,6 +53,7 @@ def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
     # late reading arrives two batches after the months that finalise January.
     landing = str(tmp_path / "landing")
     early = [_line(f"2000{m:02d}15", 10 * m) for m in range(1, 7)]
+    early.append(_line("29990101", 5))  # a date that can't be right doesn't close any month
     middle = [_line("20000715", 70), _line("20000815", 80)]
     late = [_line("20000120", 999), _line("20001015", 100)]
     _land(lines_df(spark, early, load_id=1, landed_at=dt.datetime(2000, 7, 1)), landing, 900)
@@ -65,7 +66,8 @@ def test_rows_behind_the_watermark_are_dropped(spark, tmp_path):
     ).awaitTermination()
     got = {r["period"]: r["sum_temp"] for r in spark.read.parquet(out).collect()}
     assert got["200001"] == 10
-    assert "200010" not in got
+    assert "200005" in got
+    assert "200010" not in got and "299901" not in got
 
 
 def test_station_months_survive_compaction(spark, tmp_path):
