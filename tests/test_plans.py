@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from weathervane.plans import reports, stations
+from weathervane.plans import estimates, regimes, reports, stations
 
 
 def _plan(df) -> str:
@@ -58,3 +58,31 @@ def test_per_load_attributes_are_reduced_before_any_sort(spark, data_root):
     # The only sort-based step picks one path per load, after a hash aggregate per load.
     sort_at = plan.index("SortAggregate")
     assert "HashAggregate(keys=[load_id" in plan[sort_at:]
+
+
+def test_revisions_take_one_scan_and_no_join(spark, data_root):
+    plan = _plan(stations.revision_changes(spark, f"{data_root}/sf0.001"))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_versions_are_counted_for_conflicting_keys_only(spark, data_root):
+    plan = _plan(stations.conflicting_readings(spark, f"{data_root}/sf0.001"))
+    assert plan.count("Expand") == 1 and plan.index("Expand") < plan.index("Join")  # above the join
+
+
+def test_file_tables_are_scanned_once(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    assert _plan(regimes.feature_file_summary(spark, d)).count("FileScan") == 1
+    assert "FileScan" not in _plan(regimes.cluster_scatter_points(spark, d))  # reads the rows written once
+    assert "Python" not in _plan(regimes.regime_change_years(spark, d))  # the splits are solved by then
+
+
+def test_lines_are_sampled_before_parsing(spark, data_root):
+    plan = _plan(estimates.sampled_yearly_means(spark, f"{data_root}/sf0.001"))
+    assert plan.index("split(") < plan.index("Sample")
+
+
+def test_wind_median_counts_before_it_sorts(spark, data_root):
+    plan = _plan(estimates.approx_wind_median_by_station(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+    assert plan.index("Window") < plan.index("partial_count")

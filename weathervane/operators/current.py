@@ -44,22 +44,30 @@ def load_rank(landed_at: Column, load_id: Column) -> Column:
     return (micros * F.lit(Decimal(10) ** 20) + shifted).cast("decimal(38,0)")
 
 
-def _pick(rows: DataFrame, newest: bool) -> DataFrame:
-    """The newest (or first-landed) version per key, with its load and byte offset."""
-    by = F.max_by if newest else F.min_by
-    extreme = F.max if newest else F.min
+# How the first-landed and the newest version of a station-date are picked.
+PICKS = {"old": (F.min_by, F.min), "new": (F.max_by, F.max)}
+
+
+def _versions(rows: DataFrame, *versions: str) -> DataFrame:
+    """The named versions of each key (see :data:`PICKS`) in one pass.
+
+    Each has its readings, load and byte offset, in columns with its name as prefix.
+    """
     per_load = rows.groupBy(*KEY, "load_id", "landed_at").agg(
-        *[by(r, "byte_offset").alias(r) for r in READINGS],
-        extreme("byte_offset").alias("byte_offset"),
-    )
-    ranked = per_load.withColumn("_rank", load_rank(F.col("landed_at"), F.col("load_id")))
+        *[PICKS[v][0](r, "byte_offset").alias(f"{v}_{r}") for v in versions for r in READINGS],
+        *[PICKS[v][1]("byte_offset").alias(f"{v}_byte_offset") for v in versions])
+    ranked = per_load.select(
+        "*", load_rank(F.col("landed_at"), F.col("load_id")).alias("_rank"),
+        *[F.col(c).alias(f"{v}_{c}") for v in versions for c in ("load_id", "landed_at")])
     return ranked.groupBy(*KEY).agg(
-        *[by(c, "_rank").alias(c) for c in (*READINGS, "load_id", "landed_at", "byte_offset")])
+        *[PICKS[v][0](f"{v}_{c}", "_rank").alias(f"{v}_{c}")
+          for v in versions for c in VERSION_COLUMNS if c not in KEY])
 
 
 def latest_per_key(rows: DataFrame) -> DataFrame:
     """The highest-precedence row per (station, date_raw), with ``byte_offset`` kept."""
-    return _pick(rows, newest=True).select(*VERSION_COLUMNS)
+    newest = _versions(rows, "new")
+    return newest.select(*KEY, *[F.col(f"new_{c}").alias(c) for c in VERSION_COLUMNS if c not in KEY])
 
 
 def current_readings(obs: DataFrame) -> DataFrame:
@@ -82,26 +90,25 @@ def distinct_observations(obs: DataFrame) -> DataFrame:
 
 
 def conflicting_readings(obs: DataFrame) -> DataFrame:
-    """Station-dates landed with at least two different readings."""
-    out = obs.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    """Station-dates landed with at least two different readings.
+
+    Smallest and largest readings tell which station-dates conflict; versions
+    and loads are counted for those alone.
+    """
+    landed = obs.groupBy(*KEY, *READINGS, "load_id").agg(F.count(F.lit(1)).alias("copies"))
+    differs = [(F.min(r) != F.max(r)) | F.count(r).between(1, F.count(F.lit(1)) - 1) for r in READINGS]
+    conflicts = (landed.groupBy(*KEY)
+                 .agg(F.sum("copies").alias("n_rows"),
+                      F.greatest(*differs).alias("differs"))  # any of them; unknown ones are skipped
+                 .filter("differs").drop("differs"))
+    return landed.join(conflicts, list(KEY)).groupBy(*KEY, "n_rows").agg(
         F.count_distinct(F.struct(*READINGS)).alias("n_versions"),
-        F.count_distinct("load_id").alias("n_loads"),
-    )
-    return out.filter(F.col("n_versions") >= 2)
+        F.count_distinct("load_id").alias("n_loads"))
 
 
 def revision_changes(obs: DataFrame) -> DataFrame:
     """First-landed versus current reading, where they differ."""
-    old = _pick(obs, newest=False)
-    new = _pick(obs, newest=True)
-    both = old.alias("old").join(new.alias("new"), list(KEY))
-    differs = None
-    for r in READINGS:
-        d = ~F.col(f"old.{r}").eqNullSafe(F.col(f"new.{r}"))
-        differs = d if differs is None else differs | d
-    cols = [*KEY]
-    for r in READINGS:
-        cols += [F.col(f"old.{r}").alias(f"old_{r}"), F.col(f"new.{r}").alias(f"new_{r}")]
-    cols += [F.col("old.landed_at").alias("old_landed_at"), F.col("new.landed_at").alias("new_landed_at")]
-    return both.filter(differs).select(*cols)
+    both = _versions(obs, "old", "new")
+    differs = F.greatest(*[~F.col(f"old_{r}").eqNullSafe(F.col(f"new_{r}")) for r in READINGS])
+    return both.filter(differs).select(
+        *KEY, *[f"{version}_{r}" for r in READINGS for version in ("old", "new")], "old_landed_at", "new_landed_at")

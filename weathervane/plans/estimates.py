@@ -8,14 +8,14 @@ station holding a large share of all rows costs no more than any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from weathervane.functions import periods
 from weathervane.operators import means as means_op
 from weathervane.operators.climate import year_of
 from weathervane.plans.reports import load_observations
-from weathervane.sources import tables
+from weathervane.sources import observations, tables
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -42,13 +42,19 @@ def approx_temperature_quantiles_by_month(spark: SparkSession, data_dir: str,
             .select("month", *[F.col("q")[i].cast("int").alias(n) for i, n in enumerate(("p10", "p50", "p90"))]))
 
 
-def approx_wind_median_by_station(spark: SparkSession, data_dir: str,
-                                  accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """Approximate median wind per station with the exact reading count."""
-    obs = load_observations(spark, data_dir).filter(F.col("wind").isNotNull())
-    return obs.groupBy("station").agg(
-        F.percentile_approx("wind", 0.5, accuracy).cast("int").alias("median_wind"),
-        F.count(F.lit(1)).alias("n_wind"))
+def approx_wind_median_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median wind per station (the lower of two middle readings) with the reading count.
+
+    Readings are counted per station and value first, so a station with very
+    many readings reaches the window as its few distinct values.
+    """
+    counts = (load_observations(spark, data_dir).filter(F.col("wind").isNotNull())
+              .groupBy("station", "wind").agg(F.count(F.lit(1)).alias("n")))
+    station = Window.partitionBy("station")
+    ranked = counts.select("station", "wind", "n", F.sum("n").over(station.orderBy("wind")).alias("up_to"),
+                           F.sum("n").over(station).alias("n_wind"))
+    middle = (2 * F.col("up_to") >= F.col("n_wind")) & (2 * (F.col("up_to") - F.col("n")) < F.col("n_wind"))
+    return ranked.filter(middle).select("station", F.col("wind").alias("median_wind"), "n_wind")
 
 
 def heavy_hitter_stations(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -67,13 +73,14 @@ def heavy_hitter_stations(spark: SparkSession, data_dir: str, share: float = 0.0
 
 def sampled_yearly_means(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                          seed: int = 7) -> DataFrame:
-    """Yearly means estimated from a Bernoulli sample of observations.
+    """Yearly means estimated from a Bernoulli sample of the landed lines, drawn before they are parsed.
 
     Per year and measure: the sampled count, the truncated mean of the
     sample, and the standard error of that mean (sample standard deviation
     over the square root of the count), so the fraction can be judged.
     """
-    obs = periods.with_period(load_observations(spark, data_dir).sample(fraction=fraction, seed=seed), "year")
+    lines = tables.read_obs_lines(spark, data_dir).sample(fraction=fraction, seed=seed)
+    obs = periods.with_period(observations.parse_observations(lines), "year")
     aggs = [*means_op.sum_count_aggs()]
     for m in means_op.MEASURE_NAMES:
         aggs.append((F.stddev_samp(m) / F.sqrt(F.count(m))).alias(f"se_{m}"))

@@ -15,7 +15,7 @@ and ASCII digits, or ``NA`` for a missing mean.  Anything else is a reject.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weathervane import schema
@@ -65,9 +65,29 @@ def classify_feature_lines(lines: DataFrame) -> DataFrame:
     return df.select(*lines.columns, kind.alias("kind"), *typed)
 
 
-def parse_feature_files(lines: DataFrame) -> DataFrame:
-    """Typed feature rows: file_path, line_no, year and the three means."""
-    return (classify_feature_lines(lines).filter(F.col("kind") == "data")
+def read_feature_text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of feature files in any dialect, read by path.
+
+    The text source reports no line numbers, so ``line_no`` is null.
+    """
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_no"),
+        F.col("value").alias("line"))
+
+
+def parse_feature_files(lines: DataFrame, on_error: str = "drop") -> DataFrame:
+    """Typed feature rows: file_path, line_no, year and the three means.
+
+    ``on_error="drop"`` skips rejected lines (see :func:`feature_rejects`);
+    ``"fail"`` raises on the first one.
+    """
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
+    wanted = F.col("kind") == "data"
+    if on_error == "fail":
+        message = F.concat(F.lit("rejected feature line ("), "kind", F.lit(") in "), "file_path", F.lit(": "), "line")
+        wanted = F.when(F.col("kind").isin("blank", "header", "data"), wanted).otherwise(F.raise_error(message))
+    return (classify_feature_lines(lines).filter(wanted)
             .select("file_path", "line_no", "year", "avg_temp", "avg_prcp", "avg_wind"))
 
 
@@ -84,23 +104,20 @@ def feature_file_summary(lines: DataFrame) -> DataFrame:
     k = F.col("kind")
     is_data = k == "data"
     n_na = sum((F.col(m).isNull() & is_data).cast("int") for m in ("avg_temp", "avg_prcp", "avg_wind"))
-    per_year = c.filter(is_data).groupBy("file_path", "year").agg(F.count(F.lit(1)).alias("c"))
-    repeated = per_year.groupBy("file_path").agg(F.count_if(F.col("c") > 1).alias("n_repeated_years"))
     rownamed_header = k.eqNullSafe("header") & F.trim(F.col("line")).startswith('""')
-    summary = c.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if(is_data).alias("n_rows"),
-        F.count_if(~k.isin("blank", "header", "data")).alias("n_rejects"),
-        F.sum(n_na).cast("long").alias("n_na"),
-        F.min(F.when(is_data, F.col("year"))).alias("first_year"),
-        F.max(F.when(is_data, F.col("year"))).alias("last_year"),
-        F.max(F.col("line").contains("\t").cast("int")).alias("_tab"),
-        F.max(rownamed_header.cast("int")).alias("_rownamed"),
+    # Lines that aren't data share the null year.
+    per_year = c.groupBy("file_path", F.when(is_data, F.col("year")).alias("year")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(is_data).alias("rows"),
+        F.count_if(~k.isin("blank", "header", "data")).alias("rejects"),
+        F.sum(n_na).alias("na"),
+        F.max(F.col("line").contains("\t").cast("int")).alias("tab"),
+        F.max(rownamed_header.cast("int")).alias("rownamed"),
     )
-    dialect = (F.when(F.col("_tab") == 1, F.lit("legacy"))
-               .when(F.col("_rownamed") == 1, F.lit("rownamed"))
+    dialect = (F.when(F.max("tab") == 1, F.lit("legacy"))
+               .when(F.max("rownamed") == 1, F.lit("rownamed"))
                .otherwise(F.lit("plain")))
-    return summary.join(repeated, "file_path", "left").select(
-        "file_path", "n_lines", "n_rows", "n_rejects", "n_na", "first_year", "last_year",
-        F.coalesce("n_repeated_years", F.lit(0).cast("long")).alias("n_repeated_years"),
-        dialect.alias("dialect"))
+    return per_year.groupBy("file_path").agg(
+        F.sum("lines").alias("n_lines"), F.sum("rows").alias("n_rows"), F.sum("rejects").alias("n_rejects"),
+        F.sum("na").alias("n_na"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count_if(F.col("rows") > 1).alias("n_repeated_years"), dialect.alias("dialect"))

@@ -92,7 +92,7 @@ def fail_on_reject(classified: DataFrame) -> DataFrame:
     reason = F.col("status")
     message = F.concat(
         F.lit("rejected observation line ("), reason, F.lit(") at "),
-        F.col("file_path"), F.lit(":"), F.col("byte_offset").cast("string"),
+        F.col("file_path"), F.coalesce(F.concat(F.lit(":"), F.col("byte_offset").cast("string")), F.lit("")),
     )
     return classified.filter(
         F.when(reason.isin(*REJECT_REASONS), F.raise_error(message)).otherwise(F.lit(True))
