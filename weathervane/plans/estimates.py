@@ -1,9 +1,10 @@
 """Approximate summaries for full-scale data.
 
-Each estimate uses a mergeable sketch that Spark aggregates partially on
-every task before the shuffle — HyperLogLog++ for distinct counts and the
-Greenwald-Khanna summary behind ``percentile_approx`` for quantiles — so a
-station holding a large share of all rows costs no more than any other.
+Distinct counts and temperature quantiles use mergeable sketches (HyperLogLog++
+and the Greenwald-Khanna summary behind ``percentile_approx``), and wind
+medians use counts per value.  Spark aggregates all of them partially on every
+task before the shuffle, so a station holding a large share of all rows costs
+no more than any other.
 """
 
 from __future__ import annotations
