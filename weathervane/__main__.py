@@ -26,10 +26,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from weathervane import session
-from weathervane.plans import estimates, loads, regimes, reports, stations
+from weathervane.plans import anomalies, estimates, loads, regimes, reports, stations
 from weathervane.sources import files
 
-PLAN_MODULES = (reports, stations, regimes, estimates, loads)
+PLAN_MODULES = (reports, stations, anomalies, regimes, estimates, loads)
 
 
 def find_query(name: str):

@@ -12,6 +12,8 @@ feature line is the year, a tab, and a comma before each unscaled mean.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +29,11 @@ def scaled_text(mean: Column, scale: str) -> Column:
     return F.coalesce(scaled.cast("string"), F.lit(schema.NULL_TEXT))
 
 
-def report_line(period: str = "period") -> Column:
-    """The text line of one report row (columns ``avg_*`` and ``*_trend``)."""
-    t, p, w = schema.MEASURES
-    period = F.col(period)
-    return F.concat(
-        period, F.lit("\t"),
-        F.lit(SEP), scaled_text(F.col("avg_temp"), t.scale), F.lit(f"{t.unit} -"), F.col("temp_trend"),
-        F.lit(SEP), scaled_text(F.col("avg_prcp"), p.scale), F.lit(f"{p.unit} -"), F.col("prcp_trend"),
-        F.lit(SEP), scaled_text(F.col("avg_wind"), w.scale), F.lit(f"{w.unit} - "), F.col("wind_trend"),
-    )
-
-
-def _report_pattern() -> str:
-    t, p, w = schema.MEASURES
-    return (f"^([^\t]*)\t{SEP}{_NUMBER}{t.unit} -(.*){SEP}{_NUMBER}{p.unit} -(.*)"
-            f"{SEP}{_NUMBER}{w.unit} - (.*)$")
+def report_line(measures: Sequence[schema.Measure] = schema.MEASURES) -> Column:
+    """The text line of one report row (columns ``period``, ``avg_*`` and ``*_trend``)."""
+    parts = [F.concat(F.lit(SEP), scaled_text(F.col(f"avg_{m.name}"), m.scale), F.lit(f"{m.unit}{m.joint}"),
+                      F.col(f"{m.name}_trend")) for m in measures]
+    return F.concat("period", F.lit("\t"), *parts)
 
 
 def _unscale(text: Column, scale: str) -> Column:
@@ -50,23 +41,19 @@ def _unscale(text: Column, scale: str) -> Column:
     return (value / F.lit(scale).cast("decimal(10,4)")).cast("long")
 
 
-def parse_report_lines(lines: DataFrame, line_col: str = "value") -> DataFrame:
+def parse_report_lines(lines: DataFrame, line_col: str = "value",
+                       measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
     """Typed report rows recovered from written report lines."""
-    t, p, w = schema.MEASURES
-    pat = _report_pattern()
+    pattern = "^([^\t]*)\t" + "".join(rf"{SEP}{_NUMBER}\Q{m.unit}{m.joint}\E(.*)" for m in measures) + "$"
     line = F.col(line_col)
 
-    def g(i: int) -> Column:
-        return F.regexp_extract(line, pat, i)
+    def group(i: int) -> Column:
+        return F.regexp_extract(line, pattern, i)
 
     return lines.select(
-        g(1).alias("period"),
-        _unscale(g(2), t.scale).alias("avg_temp"),
-        _unscale(g(4), p.scale).alias("avg_prcp"),
-        _unscale(g(6), w.scale).alias("avg_wind"),
-        g(3).alias("temp_trend"),
-        g(5).alias("prcp_trend"),
-        g(7).alias("wind_trend"),
+        group(1).alias("period"),
+        *[_unscale(group(2 + 2 * i), m.scale).alias(f"avg_{m.name}") for i, m in enumerate(measures)],
+        *[group(3 + 2 * i).alias(f"{m.name}_trend") for i, m in enumerate(measures)],
         line.alias("line"),
     )
 

@@ -62,13 +62,14 @@ def with_means(sums: DataFrame, zero_when_empty: bool = False,
     return sums.select(*cols)
 
 
-def aggregate_means(obs: DataFrame, keys: Sequence[str], zero_when_empty: bool = False) -> DataFrame:
-    """Sums, counts and means of the three measures per ``keys``."""
-    return with_means(obs.groupBy(*keys).agg(*sum_count_aggs()), zero_when_empty)
+def aggregate_means(obs: DataFrame, keys: Sequence[str], zero_when_empty: bool = False,
+                    measures: Sequence[str] = MEASURE_NAMES) -> DataFrame:
+    """Sums, counts and means of each measure per ``keys``."""
+    return with_means(obs.groupBy(*keys).agg(*sum_count_aggs(measures)), zero_when_empty, measures)
 
 
 def period_means(obs: DataFrame, grain: str = "year", mode: str = "corrected",
-                 by: Sequence[str] = ()) -> DataFrame:
+                 by: Sequence[str] = (), measures: Sequence[str] = MEASURE_NAMES) -> DataFrame:
     """Means per period (and per ``by`` columns) of parsed observations.
 
     Columns: ``by``, ``period``, ``ord``, the grain's typed columns, then
@@ -77,4 +78,4 @@ def period_means(obs: DataFrame, grain: str = "year", mode: str = "corrected",
     """
     keyed = periods.with_period(obs, grain, mode)
     keys = [*by, "period", "ord", *periods.period_columns(grain, mode)]
-    return aggregate_means(keyed, keys, zero_when_empty=(mode == "compat"))
+    return aggregate_means(keyed, keys, zero_when_empty=(mode == "compat"), measures=measures)

@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from weathervane import schema
 
-MEASURE_NAMES = tuple(m.name for m in schema.MEASURES)
-
 
 def trend_label(previous: Column, current: Column, rise: str, fall: str, same: str) -> Column:
     """Three-way comparison; ``NOT COMPARED`` when either side is null."""
@@ -83,8 +81,9 @@ def with_row_numbers(df: DataFrame, by: Sequence[str], ord_col: str, chunk: Colu
 
 def with_trends(means: DataFrame, grain: str = "year", mode: str = "corrected",
                 by: Sequence[str] = (), row_numbers: bool = False,
-                chunk: Column | None = None) -> DataFrame:
-    """Add ``prev_period`` and ``temp_trend``, ``prcp_trend``, ``wind_trend``.
+                chunk: Column | None = None,
+                measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
+    """Add ``prev_period`` and a label per measure: ``temp_trend``, ``prcp_trend``, ``wind_trend``.
 
     ``corrected`` compares each measure with the same measure of the
     previous period.  ``compat`` reproduces the legacy job: wind is compared
@@ -93,10 +92,10 @@ def with_trends(means: DataFrame, grain: str = "year", mode: str = "corrected",
     in period order within each ``by`` group).
     """
     legacy = mode == "compat"
-    cols = ["period", *[f"avg_{m}" for m in MEASURE_NAMES]]
+    cols = ["period", *[f"avg_{m.name}" for m in measures]]
     df = with_previous(means, cols, by=by, chunk=chunk)
     labels = []
-    for m in schema.MEASURES:
+    for m in measures:
         rise, fall, same = schema.labels(m, grain, legacy=legacy)
         prev_name = "prcp" if (legacy and m.name == "wind") else m.name
         labels.append(

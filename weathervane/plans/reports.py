@@ -8,13 +8,17 @@ from the files, so callers see exactly the published output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weathervane import schema
 from weathervane.functions import periods, text
-from weathervane.plans import sql_parts
+from weathervane.operators import climate
 from weathervane.operators import means as means_op
 from weathervane.operators import trends as trends_op
+from weathervane.plans import sql_parts
 from weathervane.sources import files, observations, tables
 
 REPORT_COLUMNS = ("period", "avg_temp", "avg_prcp", "avg_wind",
@@ -26,17 +30,18 @@ def load_observations(spark: SparkSession, data_dir: str, on_error: str = "drop"
     return observations.parse_observations(tables.read_obs_lines(spark, data_dir), on_error=on_error)
 
 
-def trend_report(obs: DataFrame, grain: str = "year", mode: str = "corrected") -> DataFrame:
+def trend_report(obs: DataFrame, grain: str = "year", mode: str = "corrected",
+                 measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
     """Report rows: period means, trend labels and the rendered line.
 
     The legacy monthly key is the whole date text, which can give one
     period per minute; its comparison chain is therefore split by year
     (a key prefix, contiguous in text order) so the window runs in parallel.
     """
-    period_means = means_op.period_means(obs, grain, mode)
+    period_means = means_op.period_means(obs, grain, mode, measures=[m.name for m in measures])
     chunk = F.substring("period", 1, 4) if (grain == "month" and mode == "compat") else None
-    report = trends_op.with_trends(period_means, grain, mode, chunk=chunk)
-    return report.withColumn("line", text.report_line())
+    report = trends_op.with_trends(period_means, grain, mode, chunk=chunk, measures=measures)
+    return report.withColumn("line", text.report_line(measures))
 
 
 def write_report(report: DataFrame, path: str, num_files: int | None = None) -> None:
@@ -44,17 +49,43 @@ def write_report(report: DataFrame, path: str, num_files: int | None = None) ->
     files.write_ordered_lines(report, path, "ord", "line", num_files)
 
 
-def read_report(spark: SparkSession, path: str) -> DataFrame:
+def read_report(spark: SparkSession, path: str,
+                measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
     """Typed report rows parsed back from written report lines."""
-    return text.parse_report_lines(files.read_lines(spark, path))
+    return text.parse_report_lines(files.read_lines(spark, path), measures=measures)
 
 
 def report_job(lines: DataFrame, output: str, grain: str = "year", mode: str = "corrected",
-               num_files: int | None = None, on_error: str = "drop") -> DataFrame:
-    """Landed lines to a written trend report; returns the report read back."""
-    obs = observations.parse_observations(lines, on_error=on_error)
-    write_report(trend_report(obs, grain, mode), output, num_files)
-    return read_report(lines.sparkSession, output)
+               num_files: int | None = None, on_error: str = "drop",
+               measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
+    """Landed lines to a written trend report of ``measures``; returns the report read back."""
+    obs = observations.parse_observations(lines, on_error, measures)
+    write_report(trend_report(obs, grain, mode, measures), output, num_files)
+    return read_report(lines.sparkSession, output, measures)
+
+
+def text_folder_reports(spark: SparkSession, source: str, output: str, num_files: int | None = None) -> DataFrame:
+    """Raw observation text files to the yearly, monthly and seasonal report in one job.
+
+    Each report is a folder of ``num_files`` text files below ``output``, which
+    must not exist.  Returns the written lines read back, with ``report`` and
+    ``period``.  The files are read once: sums per month, and per year for
+    dates without a month, serve all three reports.
+    """
+    tables.refuse_existing(spark, output)
+    tables.ensure_checkpoint_dir(spark)
+    obs = observations.parse_observations(files.read_observation_text(spark, source))
+    sums = (obs.groupBy(F.substring("date_raw", 1, 6).alias("date_raw"))
+            .agg(*means_op.sum_count_aggs()).checkpoint())
+    written = []
+    for name, grain in (("yearly", "year"), ("monthly", "month"), ("seasonal", "season")):
+        period_sums = periods.with_period(sums, grain).groupBy("period", "ord").agg(*means_op.rollup_aggs())
+        report = trends_op.with_trends(means_op.with_means(period_sums), grain)
+        write_report(report.withColumn("line", text.report_line()), f"{output}/{name}", num_files)
+        written.append(files.read_lines(spark, f"{output}/{name}").select(
+            F.lit(name).alias("report"), F.substring_index("value", "\t", 1).alias("period"),
+            F.col("value").alias("line")))
+    return written[0].union(written[1]).union(written[2])
 
 
 def feature_export_job(lines: DataFrame, output: str, num_files: int | None = None,
@@ -204,6 +235,47 @@ def month_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "load_id", "file_path", "byte_offset", "station", "date_raw", "reason")
 
 
+def chosen_measures_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly report of daily highs, daily lows and gusts, written and read back."""
+    out = tables.fresh_output(spark, "yearly_extremes_report")
+    return report_job(tables.read_obs_lines(spark, data_dir), out, measures=schema.DAILY_EXTREMES)
+
+
+def restatements(obs: DataFrame) -> DataFrame:
+    """Each year's report line as published on 1 April of the next year (UTC), and as it is now.
+
+    A landing first counts in the report published after it, so the readings
+    are summed up by year and by that report (``since``), in one pass.  A
+    published report is made of the sums that it could know.  All that follows
+    works on these sums, a few rows per year.
+    """
+    tables.ensure_checkpoint_dir(obs.sparkSession)
+    landed = climate.utc_date(F.col("landed_at"))
+    since = F.year(landed) - F.when(F.month(landed) < 4, 1).otherwise(0)
+    sums = (periods.with_period(obs.withColumn("since", since), "year").groupBy("period", "ord", "since")
+            .agg(F.count(F.lit(1)).alias("n_rows"), *means_op.sum_count_aggs()).checkpoint())
+
+    now = sums.groupBy("period", "ord").agg(
+        F.sum(F.when(F.col("since") > F.col("ord"), F.col("n_rows")).otherwise(0)).alias("n_late"),
+        *means_op.rollup_aggs())
+    now = trends_op.with_trends(means_op.with_means(now)).select(
+        "period", F.col("ord").alias("edition"), "n_late", text.report_line().alias("current_line"))
+
+    editions = sums.select(F.col("ord").alias("edition")).distinct()
+    known = (editions.join(sums, (F.col("ord") <= F.col("edition")) & (F.col("since") <= F.col("edition")))
+             .groupBy("edition", "period", "ord").agg(*means_op.rollup_aggs()))
+    published = (trends_op.with_trends(means_op.with_means(known), by=["edition"])
+                 .where(F.col("ord") == F.col("edition")).select("edition", text.report_line().alias("published_line")))
+    return now.join(published, "edition", "left").select(
+        "period", "published_line", "current_line", "n_late",
+        (~F.col("published_line").eqNullSafe(F.col("current_line"))).alias("restated"))
+
+
+def report_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly report lines that late, repeated or revised landings changed after publication."""
+    return restatements(load_observations(spark, data_dir))
+
+
 # Reference SQL (DuckDB) stating what the queries above return -------------------------
 
 _YEAR = "substr(date_raw, 1, 4)"
@@ -297,3 +369,48 @@ SELECT * FROM (
               WHEN substr(date_raw, 5, 2) NOT BETWEEN '01' AND '12' THEN 'bad_month' END AS reason
   FROM obs) AS r
 WHERE reason IS NOT NULL"""
+
+
+_T, _L, _G = (schema.labels(m, "year") for m in schema.DAILY_EXTREMES)
+_EXTREME_MEANS = ", ".join(
+    f"CAST(sum({m}) AS BIGINT) // nullif(count({m}), 0) AS avg_{m}" for m in ("tmax", "tmin", "gust"))
+
+CHOSEN_MEASURES_REPORT_SQL = f"""
+WITH line_fields AS (SELECT string_split(rtrim(line, ','), ',') AS f FROM obs_lines),
+readings AS (
+SELECT substr(f[3], 1, 4) AS period, list_transform([f[5], f[6], f[12]], lambda x: nullif(x, '')) AS r
+FROM line_fields WHERE len(f) >= 14 AND regexp_full_match(f[3], '[0-9]+') AND length(f[3]) >= 4),
+valid AS (
+SELECT period, nullif(TRY_CAST(r[1] AS INTEGER), -9999) AS tmax, nullif(TRY_CAST(r[2] AS INTEGER), -9999) AS tmin,
+       nullif(TRY_CAST(r[3] AS INTEGER), -9999) AS gust
+FROM readings WHERE len(list_filter(r, lambda x: x IS NOT NULL AND NOT (
+    regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS INTEGER) IS NOT NULL))) = 0),
+m AS (SELECT period, {_EXTREME_MEANS} FROM valid GROUP BY 1),
+t AS (SELECT *, {sql_parts.trend_case("avg_tmax", "lag(avg_tmax) OVER w", *_T)} AS tmax_trend,
+             {sql_parts.trend_case("avg_tmin", "lag(avg_tmin) OVER w", *_L)} AS tmin_trend,
+             {sql_parts.trend_case("avg_gust", "lag(avg_gust) OVER w", *_G)} AS gust_trend
+      FROM m WINDOW w AS (ORDER BY period))
+SELECT period, avg_tmax, avg_tmin, avg_gust, tmax_trend, tmin_trend, gust_trend,
+       period || chr(9) || ' ---- ' || coalesce(printf('%.1f', avg_tmax / 10.0), 'NA') || 'C -' || tmax_trend
+       || ' ---- ' || coalesce(printf('%.1f', avg_tmin / 10.0), 'NA') || 'C -' || tmin_trend
+       || ' ---- ' || coalesce(printf('%.1f', avg_gust / 10.0), 'NA') || 'm/s - ' || gust_trend AS line
+FROM t"""
+
+_TRENDS_BY_EDITION = sql_parts.trend_cases("Year", "(PARTITION BY edition ORDER BY period)")
+
+REPORT_RESTATEMENTS_SQL = sql_parts.OBSERVATIONS_CTE + f""", dated AS (
+SELECT *, {_YEAR} AS period FROM obs),
+editions AS (
+SELECT DISTINCT period AS edition, make_timestamp(CAST(period AS BIGINT) + 1, 4, 1, 0, 0, 0) AS published FROM dated),
+known AS (
+SELECT edition, period, {sql_parts.measure_sums()}
+FROM editions JOIN dated ON period <= edition AND CAST(landed_at AS TIMESTAMP) < published GROUP BY 1, 2),
+now AS (SELECT '' AS edition, period, {sql_parts.measure_sums()} FROM dated GROUP BY 2),
+labelled AS (SELECT *, {_TRENDS_BY_EDITION} FROM (SELECT * FROM known UNION ALL SELECT * FROM now) AS k),
+lines AS (SELECT edition, period, {sql_parts.report_line_sql()} AS line FROM labelled)
+SELECT n.period, p.line AS published_line, n.line AS current_line,
+       (SELECT count(*) FROM dated AS d JOIN editions AS e ON d.period = e.edition
+        WHERE d.period = n.period AND CAST(d.landed_at AS TIMESTAMP) >= e.published) AS n_late,
+       p.line IS DISTINCT FROM n.line AS restated
+FROM lines AS n LEFT JOIN lines AS p ON p.edition = n.period AND p.period = n.period
+WHERE n.edition = ''"""

@@ -9,7 +9,7 @@ generic.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # Field positions (0-based) in a landed observation line.
 STATION_FIELD = 0
@@ -39,6 +39,8 @@ class Measure:
     ``position`` is its field index, ``scale`` the factor applied when a mean
     is printed, ``unit`` the suffix printed after it, and ``rise``/``fall``
     the trend wording before the period unit ("Getting Warmer than Last").
+    ``joint`` stands between the unit and the label.  An empty reading of an
+    ``optional`` measure is a missing one; otherwise it rejects the line.
     """
 
     name: str
@@ -47,15 +49,25 @@ class Measure:
     unit: str
     rise: str
     fall: str
+    joint: str = " -"
+    optional: bool = False
 
 
 # The three measures: temperature in tenths of a degree C, precipitation in
 # tenths of a millimetre, and wind printed unscaled.
 TEMP = Measure("temp", 3, "0.1", "C", "Getting Warmer than Last", "Getting Colder than Last")
 PRCP = Measure("prcp", 6, "0.1", "mm", "Getting Wetter than Last", "Getting Dryer than Last")
-WIND = Measure("wind", 13, "1", "miles/hr", "Getting more windy than Last", "Getting less windy than Last")
+WIND = Measure("wind", 13, "1", "miles/hr", "Getting more windy than Last", "Getting less windy than Last",
+               joint=" - ")
 MEASURES = (TEMP, PRCP, WIND)
 
+# Daily highs and lows in tenths of a degree C, and gusts in tenths of a metre per second.
+DAILY_EXTREMES = (
+    replace(TEMP, name="tmax", position=4, optional=True),
+    replace(TEMP, name="tmin", position=5, optional=True),
+    replace(WIND, name="gust", position=11, scale="0.1", unit="m/s", optional=True),
+)
+
 SAME = "Same Result as Last"
 NOT_COMPARED = "NOT COMPARED"
 NULL_TEXT = "NA"

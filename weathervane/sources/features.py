@@ -65,18 +65,23 @@ def classify_feature_lines(lines: DataFrame) -> DataFrame:
     return df.select(*lines.columns, kind.alias("kind"), *typed)
 
 
-def read_feature_text(spark: SparkSession, path: str) -> DataFrame:
+def read_feature_text(spark: SparkSession, path: str, folder_key: str | None = None) -> DataFrame:
     """Lines of feature files in any dialect, read by path.
 
-    The text source reports no line numbers, so ``line_no`` is null.
+    The text source reports no line numbers, so ``line_no`` is null.  With
+    ``folder_key``, files lie in folders named ``{folder_key}={value}`` and the
+    value is a column of that name.
     """
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_no"),
+    reader = spark.read.schema(f"value string, `{folder_key}` string") if folder_key else spark.read
+    # An empty value has a folder that reads as null.
+    key = [F.coalesce(folder_key, F.lit("")).alias(folder_key)] if folder_key else []
+    return reader.text(path).select(
+        *key, F.col("_metadata.file_path").alias("file_path"), F.lit(None).cast("long").alias("line_no"),
         F.col("value").alias("line"))
 
 
 def parse_feature_files(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Typed feature rows: file_path, line_no, year and the three means.
+    """Typed feature rows: year and the three means, behind the columns that locate the line.
 
     ``on_error="drop"`` skips rejected lines (see :func:`feature_rejects`);
     ``"fail"`` raises on the first one.
@@ -88,7 +93,7 @@ def parse_feature_files(lines: DataFrame, on_error: str = "drop") -> DataFrame:
         message = F.concat(F.lit("rejected feature line ("), "kind", F.lit(") in "), "file_path", F.lit(": "), "line")
         wanted = F.when(F.col("kind").isin("blank", "header", "data"), wanted).otherwise(F.raise_error(message))
     return (classify_feature_lines(lines).filter(wanted)
-            .select("file_path", "line_no", "year", "avg_temp", "avg_prcp", "avg_wind"))
+            .select(*[c for c in lines.columns if c != "line"], "year", "avg_temp", "avg_prcp", "avg_wind"))
 
 
 def feature_rejects(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ def _tokens(line: Column) -> Column:
     return F.split(F.rtrim(line, F.lit(",")), ",")
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def classify_lines(lines: DataFrame, line_col: str = "line",
+                   measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
     """Add ``status`` and the parsed fields to every landed line.
 
     ``status`` is ``data``, ``skipped`` or a reject reason.  The raw measure
@@ -51,10 +54,11 @@ def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     with_tokens = lines.select("*", F.explode(F.array(_tokens(F.col(line_col)))).alias("_f"))
     f = F.col("_f")
     date = F.get(f, schema.DATE_FIELD)
-    tokens = {m.name: F.get(f, m.position) for m in schema.MEASURES}
+    tokens = {m.name: F.get(f, m.position) for m in measures}
     measures_ok = None
-    for tok in tokens.values():
-        ok = is_int32_token(tok)
+    for m in measures:
+        tok = tokens[m.name]
+        ok = is_int32_token(tok) | (tok == "") if m.optional else is_int32_token(tok)
         measures_ok = ok if measures_ok is None else measures_ok & ok
     status = (
         F.when(f.isNull() | (F.size(f) < schema.MIN_FIELDS), F.lit(schema.SHORT_RECORD))
@@ -99,28 +103,30 @@ def fail_on_reject(classified: DataFrame) -> DataFrame:
     )
 
 
-def observations_from_classified(classified: DataFrame) -> DataFrame:
+def observations_from_classified(classified: DataFrame,
+                                 measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
     """Data rows of classified lines, with readings as nullable ints."""
     return classified.filter(F.col("status") == schema.STATUS_DATA).select(
         *LINE_COLUMNS,
         "station",
         "date_raw",
-        *[mask_missing(F.col(f"{m.name}_token")).alias(m.name) for m in schema.MEASURES],
+        *[mask_missing(F.col(f"{m.name}_token")).alias(m.name) for m in measures],
     )
 
 
-def parse_observations(lines: DataFrame, on_error: str = "drop") -> DataFrame:
-    """Observations of landed lines.
+def parse_observations(lines: DataFrame, on_error: str = "drop",
+                       measures: Sequence[schema.Measure] = schema.MEASURES) -> DataFrame:
+    """Observations of landed lines, with a column for each of ``measures``.
 
     ``on_error="drop"`` skips rejected lines (see :func:`observation_rejects`);
     ``"fail"`` raises on the first one.
     """
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', not {on_error!r}")
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, measures=measures)
     if on_error == "fail":
         classified = fail_on_reject(classified)
-    return observations_from_classified(classified)
+    return observations_from_classified(classified, measures)
 
 
 def observation_rejects(lines: DataFrame) -> DataFrame:

@@ -68,6 +68,13 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def refuse_existing(spark: SparkSession, path: str) -> None:
+    """Raise if ``path`` exists, for jobs that write several folders below it."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(f"{path} exists already")
+
+
 def committed_subfolders(spark: SparkSession, path: str, prefix: str) -> list[str]:
     """Names of ``path``'s subfolders starting with ``prefix`` whose write committed.
 
