@@ -11,13 +11,15 @@ much stranger than its own training texts are rejected.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from weathervane.llm.workers import map_texts, rewrite_texts
+from weathervane.llm.workers import kept_in_worker, map_texts, rewrite_texts
 
 UNDETERMINED = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -244,6 +246,13 @@ class _Judge:
         return self.models.languages[best], float(1 / odds.sum()), bool(rates[best] <= limit)
 
 
+def _shared_judge(docs: DataFrame, models: Models) -> Callable[[], _Judge]:
+    """The judge of a worker, which keeps the losses of words from task to task."""
+    shared = docs.sparkSession.sparkContext.broadcast(vars(models))  # bounded by the training sample
+    key = ("languages", uuid.uuid4().hex)
+    return lambda: kept_in_worker(key, lambda: _Judge(Models(**shared.value)))
+
+
 def identify(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFrame:
     """Per document ``lang_pred``, ``score`` (0 to 1) and ``accepted``.
 
@@ -252,10 +261,10 @@ def identify(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFra
     ``tolerance`` nats per character more than on its training words, short
     texts being allowed their wider spread.  Equal texts get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vars(models))  # bounded by the training sample
+    judge_of_worker = _shared_judge(docs, models)
 
     def rows():
-        judge = _Judge(Models(**shared.value))
+        judge = judge_of_worker()
         return lambda doc_id, text: [(doc_id, *judge.language(text, tolerance))]
 
     return map_texts(docs, "doc_id long, lang_pred string, score double, accepted boolean", rows)
@@ -263,10 +272,10 @@ def identify(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFra
 
 def keep_identified(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFrame:
     """The documents whose language :func:`identify` accepts, with all their columns."""
-    shared = docs.sparkSession.sparkContext.broadcast(vars(models))  # bounded by the training sample
+    judge_of_worker = _shared_judge(docs, models)
 
     def rewrite():
-        judge = _Judge(Models(**shared.value))
+        judge = judge_of_worker()
         return lambda text: text if judge.language(text, tolerance)[2] else None
 
     return rewrite_texts(docs, rewrite)

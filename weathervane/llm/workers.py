@@ -16,15 +16,16 @@ _HOLDER = "weathervane_worker_state"
 
 
 def kept_in_worker(key: object, make: Callable[[], object]) -> object:
-    """``make()``, called once per Python worker process and ``key``.
+    """``make()``, called once per Python worker process for as long as ``key`` stays in use.
 
     Workers live for many tasks; loaded tokenizers and token caches are worth
-    keeping.  Only a few keys are in use at a time, and every cache kept here
-    bounds its own size.
+    keeping.  A new key lets go of what an earlier job kept, so a worker holds
+    one such thing at a time, and every cache kept here bounds its own size.
     """
     holder = sys.modules.setdefault(_HOLDER, types.ModuleType(_HOLDER))
     state = holder.__dict__.setdefault("state", {})
     if key not in state:
+        state.clear()
         state[key] = make()
     return state[key]
 
