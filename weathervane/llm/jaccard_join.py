@@ -50,7 +50,7 @@ def shingle_set(text: str | None) -> np.ndarray:
         return np.empty(0, np.uint64)
     if len(words) < SHINGLE_WORDS:
         return np.array([xxhash.xxh3_64_intdigest(b" ".join(words))], np.uint64)
-    hash_of = kept_in_worker("word_hashes", lambda: Recent(xxhash.xxh3_64_intdigest, 300_000)).__getitem__
+    hash_of = kept_in_worker("word_hashes", lambda: Recent(xxhash.xxh3_64_intdigest, 50_000)).__getitem__
     h = np.fromiter(map(hash_of, words), np.uint64, len(words))
     n = len(h) - SHINGLE_WORDS + 1
     mixed = h[:n].copy()
