@@ -37,6 +37,7 @@ FREQUENT = 16  # a shingle in more groups than this is frequent
 DOCUMENT, SHINGLE, IN_RANGE, FREQUENT_SHINGLES, PAIR = range(5)
 MOST_BROADCAST_ROWS = 1_000_000
 BLOCK = 512
+DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 4_000, 400_000  # what a worker holds as arrays before it passes them on
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,7 +98,7 @@ def _shingle_rows(docs: DataFrame, share: float) -> DataFrame:
                                           schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
             ids, groups, sizes, found = [], [], [], {}
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_set(text)
@@ -198,7 +199,7 @@ def _meet(docs: DataFrame, share: float) -> DataFrame:
                     x, y = x[close], y[close]
                     if len(x):
                         pairs.append(np.column_stack([owners[x], owners[y], n[x], n[y]]))
-            if sum(map(len, pairs)) > 1_000_000:
+            if sum(map(len, pairs)) > PAIRS_AT_ONCE:
                 yield from counted(pairs)
                 pairs = []
         if pairs:
