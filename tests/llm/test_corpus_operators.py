@@ -127,12 +127,14 @@ def test_license_notices(spark):
     apache = ("Licensed under the Apache License, Version 2.0; you really may not use this file except in compliance "
               "with the License")
     texts = [filler, f"{filler} MIT license, CC-BY and mit LICENSE", apache, None, "", "mit", "gnu general public",
+             "This program is free software: you can redistribute it and/or modify it under the terms of the GNU will",
              "This program is free software: you can redistribute it and/or modify it under the terms of my own will"]
     got = by_id(license_scan.scan_licenses(table(spark, texts)))
     assert [got[i].n_base for i in range(8)] == [0, 3, 1, 0, 0, 0, 0, 0]
     assert (got[1].first_word, got[1].last_word, got[1].base_labels) == (20, 25, "cc-by,mit")
     assert got[2].labels == "apache" and got[0].labels == "" and got[0].first_word is None
     assert got[7].base_labels == "" and got[7].labels == "gpl" and 0.6 <= got[7].score < 1
+    assert got[8].labels == ""  # 16 of the notice's 28 word pairs are less than 60 %
     assert [got[i].n_words for i in (0, 3, 4, 5)] == [20, 0, 0, 1]
 
 
