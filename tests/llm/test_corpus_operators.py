@@ -122,6 +122,17 @@ def test_near_duplicates_by_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_repeated_rows_keep_the_links_of_a_large_family(spark):
+    texts = [prose(99, 80)]
+    for i in range(30):  # two changed words leave a similarity of 0.77 to the first text
+        words = texts[0].split()
+        words[10 + i], words[45 + i] = f"one{i}", f"other{i}"
+        texts.append(" ".join(words))
+    docs = table(spark, texts)
+    rows = jaccard_join.near_duplicates(docs.union(docs)).collect()
+    assert [r.component_id for r in rows] == [0] * 62
+
+
 def test_license_notices(spark):
     filler = prose(3, 20)
     apache = ("Licensed under the Apache License, Version 2.0; you really may not use this file except in compliance "

@@ -264,10 +264,13 @@ def verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     return map_texts(both, "a long, b long", rows, ("a", "b", "text", "other"))
 
 
-def _family_keys(docs: DataFrame) -> DataFrame:
-    """Groups by the rarest quarter of their shingles (``key``), and by size so that only near sizes meet."""
-    shingles = map_texts(docs, "token long, a long, n int", lambda: lambda _, text: [
-        (int(t), g, len(s)) for s in [shingle_set(text)] for g in [group_of(s)] for t in s.view(np.int64)]).checkpoint()
+def _family_keys(texts: DataFrame) -> DataFrame:
+    """Groups by the rarest quarter of their shingles (``key``), and by size so that only near sizes meet.
+
+    ``texts`` has one text of each group: repeats would take several places in the quarter.
+    """
+    shingles = map_texts(texts, "token long, a long, n int", lambda: lambda a, text: [
+        (t, a, len(s)) for s in [shingle_set(text)] for t in s.view(np.int64).tolist()], ("a", "text")).checkpoint()
     rarity = shingles.groupBy("token").agg(F.count("a").alias("groups"))
     rarest_first = Window.partitionBy("a").orderBy("groups", "token")
     band = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
@@ -285,7 +288,9 @@ def _family_links(docs: DataFrame) -> DataFrame:
     similar sizes are compared in a task of their own, which returns only the
     links that join something new: fewer than the groups it read.
     """
-    keys = _family_keys(docs)
+    texts = map_texts(docs, "a long, text string", lambda: lambda _, text: [(group_of(shingle_set(text)), text)])
+    texts = texts.dropDuplicates(["a"]).checkpoint()
+    keys = _family_keys(texts)
     hubs = keys.groupBy("key").agg(F.min("a").alias("b"))
     families = connected_components(keys.join(hubs, "key").select("a", "b")).withColumnRenamed("node", "a")
     by_size = Window.partitionBy("component").orderBy("n", "a")
@@ -297,8 +302,7 @@ def _family_links(docs: DataFrame) -> DataFrame:
                 .where((F.col("block") <= F.col("other")) & (3 * F.col("other_least") <= 4 * F.col("most")))
                 .select("component", F.struct("block", "other").alias("meeting"),
                         F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
-    texts = map_texts(docs, "a long, text string", lambda: lambda _, text: [(group_of(shingle_set(text)), text)])
-    return (placed.join(meetings, ["component", "block"]).join(texts.dropDuplicates(["a"]), "a")
+    return (placed.join(meetings, ["component", "block"]).join(texts, "a")
             .select("component", "meeting", "a", "text")
             .groupBy("component", "meeting").applyInPandas(_joining_links, "a long, b long"))
 
