@@ -133,6 +133,15 @@ def test_repeated_rows_keep_the_links_of_a_large_family(spark):
     assert [r.component_id for r in rows] == [0] * 62
 
 
+def test_one_row_is_kept_of_each_family(spark):
+    first, clean, nameless = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(1, first), (1, first), (2, first + " more"), (2, clean), (None, first), (None, nameless), (None, nameless),
+            (3, ""), (3, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = Counter(map(tuple, jaccard_join.keep_one_of_each(docs).collect()))
+    assert kept == Counter([(1, first), (2, clean), (None, nameless), (3, ""), (3, ""), (None, None)])
+
+
 def test_license_notices(spark):
     filler = prose(3, 20)
     apache = ("Licensed under the Apache License, Version 2.0; you really may not use this file except in compliance "

@@ -348,6 +348,12 @@ def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return members, groups, links
 
 
+def _with_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups with the ``component`` that links put them in, or else their own."""
+    components = connected_components(links).withColumnRenamed("node", "a")
+    return groups.join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per document ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -357,8 +363,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     component; a row without id gets that of its equals, or null.
     """
     members, groups, links = similar_groups(docs)
-    components = connected_components(links).withColumnRenamed("node", "a")
-    smallest = (groups.join(components, "a", "left").withColumn("component", F.coalesce("component", "a")))
+    smallest = _with_components(groups, links)
     ids = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_group = smallest.where("n > 0").select("a", "component").join(ids, "component").select("a", "component_id")
     return members.join(of_group, "a", "left").select(
@@ -367,8 +372,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that :func:`near_duplicates` links to one with a smaller id."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id").checkpoint()
+    """The documents with one row left of each component that :func:`near_duplicates` links.
+
+    That is the row with the smallest id, or one of them if the id is repeated;
+    rows without id come last.  Every row without words stays.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    key = max(docs.columns, key=len) + "_row"  # longer than any column, so none has this name
+    keyed = docs.withColumn(key, F.monotonically_increasing_id()).checkpoint()  # later reads must find the same numbers
+    members, groups, links = similar_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
+    component_of = _with_components(groups, links).select("a", "component")
+    linked = members.where("n > 0").join(component_of, "a").select(F.col("doc_id").alias(key), "component")
+    linked = linked.join(keyed.select(key, "doc_id"), key).checkpoint()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", key))
+    kept = linked.groupBy("component").agg(first.alias("first")).select(F.col("first")[key].alias(key))
+    copies = linked.select(key).join(kept, key, "left_anti").checkpoint()
     if copies.count() <= MOST_BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
