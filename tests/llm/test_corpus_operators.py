@@ -225,9 +225,25 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.keep_identified(docs, models).count() == len(rows)
 
 
+def test_texts_without_labels_have_no_language(spark):
+    docs = table(spark, ["some words", None]).withColumn("lang", F.lit(None).cast("string"))
+    models = language_id.train(docs, F.lit(True))
+    assert [r[1:] for r in language_id.identify(docs, models).collect()] == [("und", 0.0, False)] * 2
+    assert language_id.keep_identified(docs, models).count() == 0
+
+
+def with_trained_models(use):
+    """An operator that learns languages from the same documents, all of one language, before ``use``."""
+    def operator(docs):
+        docs = docs.withColumn("lang", F.lit("aa"))
+        return use(docs, language_id.train(docs, F.lit(True)))
+    return operator
+
+
 @pytest.mark.parametrize("operator", [
     token_counts.count_tokens, byte_bpe.encoding_digests, packing.pack_documents, line_rules.apply_rules,
     jaccard_join.near_duplicates, license_scan.scan_licenses, fingerprints.fingerprint_edits, sharding.shard_documents,
-    lambda docs: toxicity.score_documents(docs, {b"x": 3.0})])
+    lambda docs: toxicity.score_documents(docs, {b"x": 3.0}),
+    with_trained_models(language_id.identify), with_trained_models(language_id.keep_identified)])
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(table(spark, ["x"]).where("doc_id < 0")).count() == 0

@@ -137,6 +137,8 @@ def fit_models(word_counts: dict[str, Counter]) -> Models:
             probabilities[n].append(shorter)
     empty = np.empty(0)
     models = Models(languages, [empty], [empty], [empty], [empty], np.log(np.array(unseen, np.float32)), empty, empty)
+    if not languages:
+        return models
     for n in range(1, ORDER + 1):
         keys, values = _table(probabilities[n], lambda model, gram: model[gram])
         models.grams.append(keys)
@@ -201,12 +203,13 @@ def training_words(docs: DataFrame, is_training: Column, rows_per_language: int
 
 
 def train(docs: DataFrame, is_training: Column, rows_per_language: int = 1000) -> Models:
-    """Fit a model per language on :func:`training_words`, which bounds what reaches the driver."""
+    """Fit a model per language on :func:`training_words`, which bounds what reaches the driver.
+
+    Without a labelled text there are no languages, and every text is undetermined.
+    """
     counts: dict[str, Counter] = defaultdict(Counter)
     for row in training_words(docs, is_training, rows_per_language).toLocalIterator():
         counts[row.lang][row.word] = row.times
-    if not counts:
-        raise ValueError("no document has both a text and a language to learn from")
     return fit_models(counts)
 
 
@@ -231,7 +234,7 @@ class _Judge:
         return self.losses[places].sum(axis=0, dtype=np.float64)
 
     def language(self, text: str | None, tolerance: float) -> tuple[str, float, bool]:
-        words = words_of(text) if text and LETTER.search(text) else []
+        words = words_of(text) if self.models.languages and text and LETTER.search(text) else []
         if not words:
             return UNDETERMINED, 0.0, False
         total, size = np.zeros(len(self.models.languages)), 0
@@ -260,6 +263,7 @@ def identify(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFra
     accepted.  ``accepted`` is false as well where the best model needs over
     ``tolerance`` nats per character more than on its training words, short
     texts being allowed their wider spread.  Equal texts get equal results.
+    Models without languages leave every text ``und`` and not accepted.
     """
     judge_of_worker = _shared_judge(docs, models)
 
@@ -271,7 +275,7 @@ def identify(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFra
 
 
 def keep_identified(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFrame:
-    """The documents whose language :func:`identify` accepts, with all their columns."""
+    """The documents whose language :func:`identify` accepts, with all their columns; none for models without languages."""
     judge_of_worker = _shared_judge(docs, models)
 
     def rewrite():
