@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from weathervane.llm import (byte_bpe, fingerprints, jaccard_join, language_id, license_scan, line_rules, packing,
-                             sharding, token_counts, toxicity)
+                             ranked_search, repeated_passages, sharding, token_counts, toxicity)
 from weathervane.sources.tables import read_table
 
 
@@ -73,3 +73,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate component of every document."""
     return jaccard_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 400-byte passages that occur more than once."""
+    cleaned = repeated_passages.remove_repeated(read_table(spark, data_dir, "documents"), 400)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.length)
+    return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
+                          F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
