@@ -260,6 +260,8 @@ def _stretches(size: np.ndarray, key: np.ndarray, whole: bool) -> list[tuple[int
 
 def _repeated(texts: DataFrame, length: int) -> DataFrame:
     """Ranges ``first`` to ``last`` of starts of repeated passages, by text."""
+    # What is counted by core is cut off with a checkpoint before it is joined: only then can a join split the rows
+    # of a core that very many texts share.
     spark = texts.sparkSession
     rows, spans = _all_contexts(texts, length), []
     while True:
@@ -267,7 +269,7 @@ def _repeated(texts: DataFrame, length: int) -> DataFrame:
         rows.write.parquet(path)
         rows = spark.read.parquet(path)
         cores = (rows.groupBy("key").agg(F.sum("times").alias("total"), F.min("context").alias("a"), F.max("context").alias("b"))
-                 .where("total > 1").select("key", (F.col("a") != F.col("b")).alias("mixed")))
+                 .where("total > 1").select("key", (F.col("a") != F.col("b")).alias("mixed")).checkpoint())
         path = fresh_output(spark, "passage-repeats")
         rows.join(cores, "key").write.parquet(path)
         shared = spark.read.parquet(path)
@@ -278,7 +280,8 @@ def _repeated(texts: DataFrame, length: int) -> DataFrame:
         counted = mixed.groupBy("key", "context").agg(F.sum("times").alias("n"), *[
             F.first(c).alias(c) for c in (*TEXT, "core", "size", "first", "last")]).checkpoint()
         spans.append(mixed.join(counted.where("n > 1").select("key", "context"), ["key", "context"]).select(*starts))
-        groups = counted.groupBy("key").agg(F.count("n").alias("contexts"), F.min("n").alias("least")).where("least = 1")
+        groups = counted.groupBy("key").agg(F.count("n").alias("contexts"), F.min("n").alias("least"))
+        groups = groups.where("least = 1").checkpoint()
         undecided = counted.withColumn("open", F.col("n") == 1).join(groups, "key").checkpoint()
         spans.append(_sorted_contexts(_with_texts(texts, undecided.where(F.col("contexts") <= MOST_CONTEXTS)), length))
         crowded = undecided.where(F.col("contexts") > MOST_CONTEXTS)
