@@ -215,14 +215,15 @@ def test_languages_of_held_out_texts(spark):
     rng = random.Random(7)
     word = lambda lang: "".join(rng.choices(syllables[lang], k=rng.randint(1, 3)))
     rows = [(i, " ".join(word(lang) for _ in range(30)), lang) for i, lang in enumerate(sorted(syllables) * 40)]
-    odd = [(900, None, "aa"), (901, "", "aa"), (902, "12 !?", None), (903, "jxq vvq qqxj " * 20, None)]
+    odd = [(900, None, "aa"), (901, "", "aa"), (902, "12 !?", None), (903, "jxq vvq qqxj " * 20, None),
+           (904, "12 ½ ²", None), (905, "Ⅷ ① ٣", None), (906, "½ ba la", None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string")
     models = language_id.train(docs, F.col("doc_id") < 60)
     got = by_id(language_id.identify(docs, models))
     assert all(got[i].lang_pred == lang and got[i].accepted for i, _, lang in rows)
-    assert [got[i].lang_pred for i in (900, 901, 902)] == ["und"] * 3
+    assert [got[i].lang_pred for i in (900, 901, 902, 904, 905, 906)] == ["und"] * 5 + ["aa"]
     assert not got[903].accepted
-    assert language_id.keep_identified(docs, models).count() == len(rows)
+    assert language_id.keep_identified(docs, models).count() == len(rows) + 1
 
 
 def test_texts_without_labels_have_no_language(spark):

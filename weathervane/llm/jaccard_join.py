@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from weathervane.llm.chunks import Recent
 from weathervane.llm.components import connected_components
 from weathervane.llm.workers import kept_in_worker, map_texts
-from weathervane.sources.tables import ensure_checkpoint_dir
+from weathervane.sources.tables import ensure_checkpoint_dir, fresh_output
 
 SHINGLE_WORDS = 5
 FREQUENT = 16  # a shingle in more groups than this is frequent
@@ -379,7 +379,9 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     key = max(docs.columns, key=len) + "_row"  # longer than any column, so none has this name
-    keyed = docs.withColumn(key, F.monotonically_increasing_id()).checkpoint()  # later reads must find the same numbers
+    path = fresh_output(docs.sparkSession, "keyed-documents")  # written, so that later reads find the same numbers
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(path)
+    keyed = docs.sparkSession.read.parquet(path)
     members, groups, links = similar_groups(keyed.select(F.col(key).alias("doc_id"), "text"))
     component_of = _with_components(groups, links).select("a", "component")
     linked = members.where("n > 0").join(component_of, "a").select(F.col("doc_id").alias(key), "component")

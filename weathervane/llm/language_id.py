@@ -10,7 +10,6 @@ much stranger than its own training texts are rejected.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable
@@ -22,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from weathervane.llm.workers import kept_in_worker, map_texts, rewrite_texts
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII capitals to small letters, every other ASCII character that is no letter to a space.
 ASCII_WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 ORDER = 4
@@ -216,7 +214,7 @@ def train(docs: DataFrame, is_training: Column, rows_per_language: int = 1000) -
 class _Judge:
     """Languages of texts; remembers the losses of words it has seen."""
 
-    def __init__(self, models: Models, limit: int = 400_000):
+    def __init__(self, models: Models, limit: int = 150_000):
         self.models, self.limit = models, limit
         self.losses = np.zeros((1024, len(models.languages)), np.float32)
         self.index: dict[bytes, int] = {}
@@ -234,7 +232,7 @@ class _Judge:
         return self.losses[places].sum(axis=0, dtype=np.float64)
 
     def language(self, text: str | None, tolerance: float) -> tuple[str, float, bool]:
-        words = words_of(text) if self.models.languages and text and LETTER.search(text) else []
+        words = words_of(text) if self.models.languages and text and any(map(str.isalpha, text)) else []
         if not words:
             return UNDETERMINED, 0.0, False
         total, size = np.zeros(len(self.models.languages)), 0
@@ -259,7 +257,7 @@ def _shared_judge(docs: DataFrame, models: Models) -> Callable[[], _Judge]:
 def identify(docs: DataFrame, models: Models, tolerance: float = 1.0) -> DataFrame:
     """Per document ``lang_pred``, ``score`` (0 to 1) and ``accepted``.
 
-    A text without letters, or a null one, is ``und`` with score 0 and not
+    A text without letters (digits, fractions and numerals such as ½ or Ⅷ are none), or a null one, is ``und`` with score 0 and not
     accepted.  ``accepted`` is false as well where the best model needs over
     ``tolerance`` nats per character more than on its training words, short
     texts being allowed their wider spread.  Equal texts get equal results.

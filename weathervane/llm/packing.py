@@ -125,4 +125,4 @@ def _library_ids(path: str) -> ChunkIds:
         return array("I", encoding.encode_ordinary(text)).tobytes()
 
     # The end-of-text mark has the first id after the ranks.
-    return ChunkIds(encode, len(ranks), limit=300_000)
+    return ChunkIds(encode, len(ranks), limit=100_000)

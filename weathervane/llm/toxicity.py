@@ -31,8 +31,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, is_training: Column, max
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def fit_terms(sample: DataFrame, max_terms: int = 50_000) -> dict[bytes, float]:
-    """Log-odds of the words that mark toxic documents, at most ``max_terms`` of them.
+def fit_terms(sample: DataFrame) -> dict[bytes, float]:
+    """Log-odds of all words that mark toxic documents.
 
     Words are counted once a document, over every document of ``sample``.  A
     word must be toxic beyond chance for a vocabulary of this size.
@@ -53,8 +53,7 @@ def fit_terms(sample: DataFrame, max_terms: int = 50_000) -> dict[bytes, float]:
     surprise = F.col("bad") * F.log(F.col("bad") / expected) - F.col("bad") + expected
     terms = (counts.where((F.length("word") > 0) & (F.col("bad") > expected))
              .select("word", odds.alias("odds"), surprise.alias("surprise"))
-             .where((F.col("surprise") > 5) & (F.col("odds") > 1))
-             .orderBy(F.desc("surprise"), "word").limit(max_terms))
+             .where((F.col("surprise") > 5) & (F.col("odds") > 1)))
     return {bytes(r.word): r.odds for r in terms.toLocalIterator()}
 
 
@@ -106,7 +105,7 @@ def score_documents(docs: DataFrame, terms: dict[bytes, float]) -> DataFrame:
     clean text of that length would show less than every other time, with its
     sum.  Null and empty texts, and texts without a listed word, score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(terms)  # bounded by max_terms
+    shared = docs.sparkSession.sparkContext.broadcast(terms)  # bounded by the training sample
 
     def rows() -> Callable:
         odds = shared.value

@@ -22,12 +22,28 @@ def kept_in_worker(key: object, make: Callable[[], object]) -> object:
     keeping.  A new key lets go of what an earlier job kept, so a worker holds
     one such thing at a time, and every cache kept here bounds its own size.
     """
+    holder = _holder()
+    holder.asked = True
+    if key not in holder.state:
+        holder.state.clear()
+        holder.state[key] = make()
+    return holder.state[key]
+
+
+def _holder() -> types.ModuleType:
     holder = sys.modules.setdefault(_HOLDER, types.ModuleType(_HOLDER))
-    state = holder.__dict__.setdefault("state", {})
-    if key not in state:
-        state.clear()
-        state[key] = make()
-    return state[key]
+    holder.__dict__.setdefault("state", {})
+    return holder
+
+
+def starting(make: Callable[[], Callable]) -> Callable:
+    """``make()`` at the start of a task; if it asks for nothing kept, the worker lets go of what earlier jobs left."""
+    holder = _holder()
+    holder.asked = False
+    made = make()
+    if not holder.asked:
+        holder.state.clear()
+    return made
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +63,7 @@ def map_texts(docs: DataFrame, schema: str, make_rows: Callable[[], Callable],
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows_of = make_rows()
+        rows_of = starting(make_rows)
         for batch in batches:
             out: list[tuple] = []
             for values in zip(*(column.to_pylist() for column in batch.columns)):
@@ -73,7 +89,7 @@ def rewrite_texts(docs: DataFrame, make_rewrite: Callable[[], Callable[[str | No
     ``make_rewrite`` runs once per task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rewrite = make_rewrite()
+        rewrite = starting(make_rewrite)
         for batch in batches:
             names = batch.schema.names
             texts = [rewrite(text) for text in batch.column(names.index("text")).to_pylist()]
