@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weathervane.llm.chunks import Recent
 from weathervane.llm.components import connected_components
-from weathervane.llm.workers import kept_in_worker, map_texts
+from weathervane.llm.workers import few_rows, kept_in_worker, map_texts
 from weathervane.sources.tables import ensure_checkpoint_dir, fresh_output
 
 SHINGLE_WORDS = 5
@@ -37,7 +37,7 @@ FREQUENT = 16  # a shingle in more groups than this is frequent
 DOCUMENT, SHINGLE, IN_RANGE, FREQUENT_SHINGLES, PAIR = range(5)
 MOST_BROADCAST_ROWS = 1_000_000
 BLOCK = 512
-DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 4_000, 400_000  # what a worker holds as arrays before it passes them on
+DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 2_000, 400_000  # what a worker holds as arrays before it passes them on
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -98,7 +98,7 @@ def _shingle_rows(docs: DataFrame, share: float) -> DataFrame:
                                           schema=schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(at, DOCUMENTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, DOCUMENTS_AT_ONCE)):
+        for batch in few_rows(batches, DOCUMENTS_AT_ONCE):
             ids, groups, sizes, found = [], [], [], {}
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 shingles = shingle_set(text)

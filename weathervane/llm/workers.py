@@ -46,6 +46,18 @@ def starting(make: Callable[[], Callable]) -> Callable:
     return made
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that few texts at a time become Python objects.
+
+    At the end the worker hands back the memory that Arrow holds in reserve.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        del batch
+    pa.default_memory_pool().release_unused()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder``, by default the one TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -64,7 +76,7 @@ def map_texts(docs: DataFrame, schema: str, make_rows: Callable[[], Callable],
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows_of = starting(make_rows)
-        for batch in batches:
+        for batch in few_rows(batches):
             out: list[tuple] = []
             for values in zip(*(column.to_pylist() for column in batch.columns)):
                 out.extend(rows_of(*values))
@@ -90,7 +102,7 @@ def rewrite_texts(docs: DataFrame, make_rewrite: Callable[[], Callable[[str | No
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rewrite = starting(make_rewrite)
-        for batch in batches:
+        for batch in few_rows(batches):
             names = batch.schema.names
             texts = [rewrite(text) for text in batch.column(names.index("text")).to_pylist()]
             columns = dict(enumerate(batch.filter(pa.array([t is not None for t in texts], pa.bool_())).columns))
