@@ -22,6 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from weathervane.llm.workers import few_rows
+
 WORDS_AT_ONCE = 1_000_000
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -107,7 +109,7 @@ def collapse_runs(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, n = [], [], 0
-        for rows in batches:
+        for rows in few_rows(batches):
             for doc_id, text in zip(*(c.to_pylist() for c in rows.columns)):
                 ids.append(doc_id), texts.append((text or b"").split())
                 n += len(texts[-1])

@@ -31,6 +31,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
+from weathervane.llm.workers import few_rows
 from weathervane.sources.tables import ensure_checkpoint_dir, fresh_output
 
 BYTES_AT_ONCE = 1 << 20
@@ -111,7 +112,7 @@ def _all_contexts(texts: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=names)
 
         pieces, waiting = [], 0
-        for batch in batches:
+        for batch in few_rows(batches):
             for key, size, text in zip(*(c.to_pylist() for c in batch.columns)):
                 for offset in range(0, size - length + 1, BYTES_AT_ONCE):
                     pieces.append((key, size, offset, text[offset:offset + BYTES_AT_ONCE + length - 1]))
@@ -139,7 +140,7 @@ def _narrowed(found: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signed = lambda data, seed: xxhash.xxh3_64_intdigest(data, seed & MASK) - 2 ** 63
-        for batch in batches:
+        for batch in few_rows(batches):
             for text_key, n_bytes, text, contexts in zip(*(c.to_pylist() for c in batch.columns)):
                 out = []
                 for c in contexts:
@@ -205,7 +206,7 @@ def _sorted_contexts(found: DataFrame, length: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = (pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
         seen = set()  # copies of a text hold the same contexts; the first of this task will do
-        for batch in batches:
+        for batch in few_rows(batches):
             for text_key, n_bytes, text, contexts in zip(*(c.to_pylist() for c in batch.columns)):
                 if (text_key, n_bytes) in seen:
                     continue
@@ -312,7 +313,7 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     spans = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             ids, sizes, kept, removed = batch.column(0), batch.column(1).cast(pa.int64()), [], []
             for text, found in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
                 merged, parts, at = [], [], 0
