@@ -10,9 +10,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, duck
-from weathervane.plans import anomalies, loads, regimes, reports, stations
+from weathervane.plans import anomalies, loads, regimes, reports, series, stations
 
-MODULES = (reports, stations, anomalies, regimes, loads)
+MODULES = (reports, stations, anomalies, regimes, loads, series)
 CASES = sorted(
     (mod.__name__.rsplit(".", 1)[1], name[:-4].lower())
     for mod in MODULES for name in dir(mod)

@@ -1,7 +1,7 @@
 """Rendering report and feature lines, and reading them back.
 
 A report line is the period key, a tab, then per measure its scaled mean
-with exactly one decimal and its trend label::
+with one decimal, or as many as its scale has, and its trend label::
 
     2001<TAB> ---- 6.7C -Same Result as Last Year ---- 6.0mm -... ---- 27.0miles/hr - ...
 
@@ -13,6 +13,7 @@ feature line is the year, a tab, and a comma before each unscaled mean.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,19 @@ from pyspark.sql import functions as F
 from weathervane import schema
 
 SEP = " ---- "
-_NUMBER = r"(NA|-?[0-9]+\.[0-9])"
+_NUMBER = r"(NA|-?[0-9]+\.[0-9]+)"
+
+
+def _decimals(scale: str) -> int:
+    """Decimals that a mean times ``scale`` needs, so that the mean can be read back; at least one."""
+    return max(1, -Decimal(scale).normalize().as_tuple().exponent)
 
 
 def scaled_text(mean: Column, scale: str) -> Column:
-    """``mean * scale`` with one decimal, or ``NA`` when null."""
-    scaled = (mean.cast("decimal(20,0)") * F.lit(scale).cast("decimal(10,4)")).cast("decimal(24,1)")
+    """``mean * scale`` with every decimal of ``scale``, or ``NA`` when null."""
+    places = _decimals(scale)
+    scaled = (mean.cast("decimal(19,0)") * F.lit(Decimal(scale)).cast(f"decimal({places + 6},{places})")
+              ).cast(f"decimal({places + 23},{places})")
     return F.coalesce(scaled.cast("string"), F.lit(schema.NULL_TEXT))
 
 
@@ -37,8 +45,9 @@ def report_line(measures: Sequence[schema.Measure] = schema.MEASURES) -> Column:
 
 
 def _unscale(text: Column, scale: str) -> Column:
-    value = F.when(text != F.lit(schema.NULL_TEXT), text.cast("decimal(24,1)"))
-    return (value / F.lit(scale).cast("decimal(10,4)")).cast("long")
+    places = _decimals(scale)
+    value = F.when(text != F.lit(schema.NULL_TEXT), text.cast(f"decimal({places + 23},{places})"))
+    return F.round(value / F.lit(Decimal(scale)).cast(f"decimal({places + 6},{places})")).cast("long")
 
 
 def parse_report_lines(lines: DataFrame, line_col: str = "value",

@@ -25,11 +25,7 @@ def heat_waves(current: DataFrame, min_days: int = 3, percent: int = 90) -> Data
     A day is hot above the threshold of its station and calendar month: the
     smallest day mean that ``percent`` of them don't exceed, over all years.
     """
-    days = (current.where(F.col("temp").isNotNull())
-            .groupBy("station", climate.calendar_date(F.col("date_raw")).alias("day"))
-            .agg(F.avg("temp").alias("mean"))
-            .where(F.col("day").isNotNull())
-            .withColumn("month", F.month("day")))
+    days = day_means(current).withColumn("month", F.month("day"))
     same_month = Window.partitionBy("station", "month")
     not_above = F.count("mean").over(same_month.orderBy("mean"))  # ties included
     ranked = days.withColumn("reached", 100 * not_above >= percent * F.count("mean").over(same_month))
@@ -43,6 +39,13 @@ def heat_waves(current: DataFrame, min_days: int = 3, percent: int = 90) -> Data
             .where(F.col("n_days") >= min_days).drop("run"))
 
 
+def day_means(current: DataFrame) -> DataFrame:
+    """Mean temperature per station and calendar day; readings without a real date are left out."""
+    return (current.where(F.col("temp").isNotNull())
+            .groupBy("station", climate.calendar_date(F.col("date_raw")).alias("day"))
+            .agg(F.avg("temp").alias("mean")).where(F.col("day").isNotNull()))
+
+
 def month_means(current: DataFrame) -> DataFrame:
     """Mean temperature per station and month; ``ord`` counts months from year 0."""
     usable = periods.with_period(current.where(F.col("temp").isNotNull()), "month")
@@ -70,7 +73,12 @@ def network_anomalies(means: DataFrame, first_year: int = climate.BASE_FIRST_YEA
 
 
 def neighbours(stations: DataFrame, max_km: float) -> DataFrame:
-    """Pairs ``station``, ``neighbour`` at most ``max_km`` apart by great circle.
+    """Pairs ``station``, ``neighbour`` at most ``max_km`` apart; see :func:`neighbour_distances`."""
+    return neighbour_distances(stations, max_km).drop("km")
+
+
+def neighbour_distances(stations: DataFrame, max_km: float) -> DataFrame:
+    """Pairs ``station``, ``neighbour`` at most ``max_km`` apart by great circle, with the distance ``km``.
 
     Stations are put into cubes as wide as the straight line through the
     earth between two such stations, and only those in touching cubes are
@@ -91,7 +99,7 @@ def neighbours(stations: DataFrame, max_km: float) -> DataFrame:
                           + F.cos("lat") * F.cos("lat_b") * F.pow(F.sin((F.col("lon") - F.col("lon_b")) / 2), 2))
     km = 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half_chord_squared)))
     return (here.join(there, "cube").where((F.col("station") != F.col("neighbour")) & (km <= max_km))
-            .select("station", "neighbour").distinct())
+            .groupBy("station", "neighbour").agg(F.min(km).alias("km")))
 
 
 def fill_month_gaps(means: DataFrame, stations: DataFrame, max_km: float = 1200.0) -> DataFrame:

@@ -30,13 +30,13 @@ def gap_filled_station_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) stating what the queries above return -------------------------
 
-_READINGS = f"WITH readings AS (SELECT * FROM ({UPSERT_CURRENT_OBSERVATIONS_SQL}) AS u WHERE temp IS NOT NULL)"
-_MONTHS = _READINGS + """, months AS (
+READINGS_SQL = f"WITH readings AS (SELECT * FROM ({UPSERT_CURRENT_OBSERVATIONS_SQL}) AS u WHERE temp IS NOT NULL)"
+MONTHS_SQL = READINGS_SQL + """, months AS (
 SELECT station, CAST(substr(date_raw, 1, 4) AS INTEGER) AS year, CAST(substr(date_raw, 5, 2) AS INTEGER) AS month,
        avg(temp) AS mean
 FROM readings WHERE length(date_raw) >= 6 AND substr(date_raw, 5, 2) BETWEEN '01' AND '12' GROUP BY 1, 2, 3)"""
 
-HEAT_WAVES_SQL = _READINGS + """, days AS (
+HEAT_WAVES_SQL = READINGS_SQL + """, days AS (
 SELECT station, CAST(TRY_STRPTIME(substr(date_raw, 1, 8), '%Y%m%d') AS DATE) AS day, avg(temp) AS mean
 FROM readings WHERE length(date_raw) >= 8 AND TRY_STRPTIME(substr(date_raw, 1, 8), '%Y%m%d') IS NOT NULL
 GROUP BY 1, 2),
@@ -48,7 +48,7 @@ FROM days JOIN limits USING (station) WHERE month = month(day) AND mean > thresh
 SELECT station, min(day) AS first_day, max(day) AS last_day, CAST(count(*) AS INTEGER) AS n_days, max(mean) AS peak_temp
 FROM hot GROUP BY station, run HAVING count(*) >= 3"""
 
-NETWORK_TEMPERATURE_ANOMALIES_SQL = _MONTHS + """, normals AS (
+NETWORK_TEMPERATURE_ANOMALIES_SQL = MONTHS_SQL + """, normals AS (
 SELECT station, month, avg(mean) AS normal FROM months WHERE year BETWEEN 1991 AND 2020 GROUP BY 1, 2),
 station_anomalies AS (
 SELECT station, year, month, mean - normal AS anomaly FROM months JOIN normals USING (station, month)),
@@ -58,7 +58,7 @@ SELECT year, (SELECT count(DISTINCT station) FROM station_anomalies AS s WHERE s
        n_months, anomaly, anomaly - lag(anomaly) OVER (ORDER BY year) AS change
 FROM years"""
 
-GAP_FILLED_STATION_MONTHS_SQL = _MONTHS + """, normals AS (
+GAP_FILLED_STATION_MONTHS_SQL = MONTHS_SQL + """, normals AS (
 SELECT station, month, avg(mean) AS normal FROM months GROUP BY 1, 2),
 known AS (SELECT station, year * 12 + month - 1 AS ord, mean, mean - normal AS anomaly
           FROM months JOIN normals USING (station, month)),

@@ -295,15 +295,17 @@ SELECT substr(date_raw, 1, 6) AS period, CAST({_YEAR} AS INTEGER) AS year,
        {sql_parts.measure_sums()}
 FROM obs WHERE {_MONTH_OK} GROUP BY 1, 2, 3"""
 
+SEASON_ROWS_SQL = f"""
+SELECT *, CAST({_YEAR} AS INTEGER) + CASE WHEN substr(date_raw, 5, 2) = '12' THEN 1 ELSE 0 END AS season_year,
+       {_SEASON_OF} AS season
+FROM obs WHERE {_MONTH_OK}"""
+
 SEASONAL_MEANS_BODY = f"""
 SELECT lpad(CAST(season_year AS VARCHAR), 4, '0') || season AS period, season_year, season,
        season_year * 4 + CASE season WHEN 'Winter' THEN 0 WHEN 'Spring' THEN 1
                                      WHEN 'Summer' THEN 2 ELSE 3 END AS season_index,
        {sql_parts.measure_sums()}
-FROM (SELECT *, CAST({_YEAR} AS INTEGER)
-                + CASE WHEN substr(date_raw, 5, 2) = '12' THEN 1 ELSE 0 END AS season_year,
-             {_SEASON_OF} AS season
-      FROM obs WHERE {_MONTH_OK}) AS s
+FROM ({SEASON_ROWS_SQL}) AS s
 GROUP BY 1, 2, 3, 4"""
 
 YEARLY_MEANS_SQL = sql_parts.OBSERVATIONS_CTE + YEARLY_MEANS_BODY
