@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import lines_df
 from weathervane import schema
+from weathervane.functions import text
 from weathervane.operators import anomalies
 from weathervane.plans import regimes, reports, stations
 from weathervane.sources import observations, tables
@@ -72,3 +73,14 @@ def test_neighbours_across_the_date_line_and_the_pole(spark):
     table = spark.createDataFrame(places, "station string, latitude double, longitude double")
     pairs = {(r.station, r.neighbour) for r in anomalies.neighbours(table, 1200.0).collect()}
     assert pairs == {("a", "b"), ("b", "a"), ("n", "m"), ("m", "n")}
+
+
+@pytest.mark.parametrize("scale, printed", [("0.01", "1.23"), ("0.1", "12.3"), ("1", "123.0"), ("0.3048", "37.4904"), ("10", "1230.0")])
+def test_any_scale_gives_the_exact_mean_back(spark, scale, printed):
+    measure = schema.Measure("x", 3, scale, "u", "Up from", "Down from")
+    means = spark.createDataFrame([("2001", 123, "same"), ("2002", None, "same"), ("2003", -7, "same")],
+                                  "period string, avg_x long, x_trend string")
+    lines = means.select(text.report_line((measure,)).alias("value"))
+    back = {r.period: r for r in text.parse_report_lines(lines, measures=(measure,)).collect()}
+    assert [back[y].avg_x for y in ("2001", "2002", "2003")] == [123, None, -7]
+    assert f" {printed}u" in back["2001"].line
