@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from weathervane import schema
 from weathervane.functions import periods
 from weathervane.plans import sql_parts
-from weathervane.sources import observations, tables
+from weathervane.sources import files, observations, tables
 
 
 REPLAYED_BATCH = 2000  # the batch that the replay job loads a second time
@@ -102,6 +102,12 @@ def landing_batches_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded_rows_by_batch(spark, path)
 
 
+def text_line_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the text files below ``file_year=...`` folders, with its byte position in its file."""
+    year = F.regexp_extract("file_path", "/file_year=([0-9]+)/", 1).cast("int")
+    return files.read_lines_with_offsets(spark, folder).select(year.alias("file_year"), "byte_offset", "line")
+
+
 # Reference SQL (DuckDB): the rows the loaded table holds.
 LOAD_OBSERVATIONS_TABLE_SQL = sql_parts.OBSERVATIONS_CTE + """
 SELECT load_id, file_path, byte_offset, landed_at, station, date_raw, temp, prcp, wind,

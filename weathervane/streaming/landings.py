@@ -61,7 +61,8 @@ def landed_text_files(spark: SparkSession, landing_path: str,
     return files.as_landed_lines(reader.text(landing_path))
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+def start_stream(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Start a stream that keeps its progress in ``checkpoint``; by default it ends when it has read all there is."""
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
@@ -91,9 +92,9 @@ def ingest_observations(lines: DataFrame, table_path: str, quarantine_path: str,
     obs = observations.parse_observations(lines).withColumn(
         "year", periods.year_key(F.col("date_raw")).cast("int"))
     rejects = observations.observation_rejects(lines)
-    q1 = _start(obs.writeStream.format("parquet").outputMode("append").partitionBy("year")
+    q1 = start_stream(obs.writeStream.format("parquet").outputMode("append").partitionBy("year")
                 .option("path", table_path), f"{checkpoint}/observations", trigger)
-    q2 = _start(rejects.writeStream.format("parquet").outputMode("append").option("path", quarantine_path),
+    q2 = start_stream(rejects.writeStream.format("parquet").outputMode("append").option("path", quarantine_path),
                 f"{checkpoint}/quarantine", trigger)
     return [q1, q2]
 
@@ -106,7 +107,7 @@ def late_arrival_alerts(lines: DataFrame, out_path: str, checkpoint: str, max_da
     alerts = (obs.withColumn("delay_days", delay)
               .filter(F.col("delay_days") > max_days)
               .select("load_id", "byte_offset", "station", "date_raw", "landed_at", "delay_days"))
-    return _start(alerts.writeStream.format("parquet").outputMode("append").option("path", out_path),
+    return start_stream(alerts.writeStream.format("parquet").outputMode("append").option("path", out_path),
                   checkpoint, trigger)
 
 
@@ -118,7 +119,7 @@ def yearly_means(lines: DataFrame, out_path: str, checkpoint: str,
     obs = periods.with_period(observations.parse_observations(lines), "year")
     sums = obs.groupBy("period", "year").agg(*means_op.sum_count_aggs())
     snapshot = _foreach(out_path, lambda b: means_op.with_means(b))
-    return _start(sums.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, trigger)
+    return start_stream(sums.writeStream.outputMode("complete").foreachBatch(snapshot), checkpoint, trigger)
 
 
 def yearly_report(lines: DataFrame, out_path: str, checkpoint: str,
@@ -137,7 +138,7 @@ def yearly_report(lines: DataFrame, out_path: str, checkpoint: str,
         return r.select("period", "avg_temp", "avg_prcp", "avg_wind",
                         "temp_trend", "prcp_trend", "wind_trend", "line")
 
-    return _start(sums.writeStream.outputMode("complete").foreachBatch(_foreach(out_path, render)),
+    return start_stream(sums.writeStream.outputMode("complete").foreachBatch(_foreach(out_path, render)),
                   checkpoint, trigger)
 
 
@@ -151,7 +152,7 @@ def station_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
     obs = periods.with_period(observations.parse_observations(lines), "month")
     sums = obs.groupBy("station", "period").agg(*means_op.sum_count_aggs())
     updates = _foreach(out_path, lambda b: means_op.with_means(b))
-    return _start(sums.writeStream.outputMode("update").foreachBatch(updates), checkpoint, trigger)
+    return start_stream(sums.writeStream.outputMode("update").foreachBatch(updates), checkpoint, trigger)
 
 
 def current_observations(lines: DataFrame, out_path: str, checkpoint: str,
@@ -165,7 +166,7 @@ def current_observations(lines: DataFrame, out_path: str, checkpoint: str,
     def best(batch: DataFrame) -> DataFrame:
         return current_op.latest_per_key(observations.parse_observations(batch))
 
-    return _start(lines.writeStream.foreachBatch(_foreach(out_path, best)), checkpoint, trigger)
+    return start_stream(lines.writeStream.foreachBatch(_foreach(out_path, best)), checkpoint, trigger)
 
 
 def watermarked_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
@@ -190,7 +191,7 @@ def watermarked_monthly_means(lines: DataFrame, out_path: str, checkpoint: str,
     out = means_op.with_means(sums).select(
         F.date_format("month_start", "yyyyMM").alias("period"), "month_start",
         *[f"{p}_{m}" for m in means_op.MEASURE_NAMES for p in ("sum", "n", "avg")])
-    return _start(out.writeStream.format("parquet").outputMode("append").option("path", out_path),
+    return start_stream(out.writeStream.format("parquet").outputMode("append").option("path", out_path),
                   checkpoint, trigger)
 
 
