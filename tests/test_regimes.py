@@ -221,3 +221,18 @@ def test_chunked_file_windows_match_a_single_window(spark, monkeypatch):
                   for r in prev.filter("pc is not null and pc != cluster_all").collect())
     got = sorted(tuple(r) for r in cl.regime_changes(df).collect())
     assert got == want
+
+
+def test_a_large_file_is_split_like_its_own_halves():
+    """Points on lines and planes, and two clouds of 200 that only one split separates well."""
+    rng = np.random.default_rng(5)
+    low = rng.integers(0, 40, (200, 3))
+    both = np.concatenate([low, low + [60, 0, 60]])
+    labels = best_two_split(both)
+    assert set(labels[:200]) == {1} and set(labels[200:]) == {2}
+    for points in ([(i, 2 * i, 3) for i in range(9)], [(i % 3, i // 3, 5) for i in range(9)],
+                   [(i % 2, i // 2 % 2, i // 4) for i in range(8)]):
+        points = np.array(points)
+        least = min(split_cost(points, np.array(side)) for side in itertools.product((1, 2), repeat=len(points))
+                    if len(set(side)) == 2)
+        assert split_cost(points, best_two_split(points)) == pytest.approx(least)

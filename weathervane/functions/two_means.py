@@ -1,174 +1,64 @@
 """Exact two-cluster k-means on a small set of integer points.
 
-The best split of points into two clusters (least total within-cluster sum
-of squared distances) is always separated by a hyperplane: each point is
-closer to its own cluster's mean.  So it suffices to enumerate the splits a
-hyperplane can make and keep the cheapest.  Every such split is made by a
-hyperplane through ``d`` of the points, with the points lying on it split
-again by a lower-dimensional hyperplane inside it; this module enumerates
-exactly those, for up to three features, with exact integer arithmetic.
-Identical points are merged with a weight first; an optimal split never
-separates them.
+In the best split of points into two clusters (least total within-cluster sum
+of squared distances) each point is closer to its own cluster's mean, so a
+plane separates the clusters.  That plane can be moved until it touches a
+point of either side, and so it is enough to turn a plane about the line
+through every two points.  The others change sides one by one, in the order of
+their angle around the line, while running sums give the cost of each split:
+``n^2 log n`` steps for each of ``n`` points.  One feature needs only a sort
+and prefix sums.
+
+Points on a common line or plane would change sides together.  The sweep
+therefore sees each point moved by about a millionth, which no optimal split
+notices, as its points stay clear of the plane between the means; costs are
+those of the true points.  Identical points are merged with a weight first.
 
 This is the per-group helper behind the regime analyses.  Each call sees one
 feature file or one table of yearly means, usually a few dozen points, and
-Spark distributes the groups.  Candidates (about ``8 * C(n, 3)`` splits in
-three dimensions) are generated and scored in fixed-size blocks, so memory
-stays bounded for any group size; one feature needs only a sort and prefix
-sums.
+Spark distributes the groups.
 """
 
 from __future__ import annotations
 
-from itertools import combinations, islice
-
 import numpy as np
 
-
-def _as_exact(points: np.ndarray) -> np.ndarray:
-    """Integer coordinates shifted to start at 0, in int64 or Python ints."""
-    p = np.asarray(points)
-    p = p - p.min(axis=0)
-    span = int(p.max()) if p.size else 0
-    # Products of three coordinate differences must fit in 63 bits.
-    return p.astype(np.int64) if span < 200_000 else p.astype(object)
-
-
-BLOCK = 4096  # candidate splits evaluated at a time, so memory stays bounded
-
-
-def _line_masks(t: np.ndarray) -> list[np.ndarray]:
-    """Threshold splits of points at positions ``t`` along a line."""
-    values = np.unique(t)
-    return [t <= v for v in values]
-
-
-def _plane_blocks(p: np.ndarray, normal: np.ndarray):
-    """Splits of coplanar points by lines inside their plane, in blocks."""
-    m = len(p)
-    base = [np.zeros(m, dtype=bool), np.ones(m, dtype=bool)]
-    if m <= 2:
-        yield np.array(base + [np.arange(m) == 0, np.arange(m) == 1])
-        return
-    block = base
-    for a, b in combinations(range(m), 2):
-        along = p[b] - p[a]
-        side_dir = np.cross(normal, along)
-        s = (p - p[a]) @ side_dir
-        pos = s > 0
-        on = s == 0
-        t = (p[on] - p[a]) @ along
-        for sm in _line_masks(np.array([int(x) for x in t]) if p.dtype == object else t.astype(np.int64)):
-            mask = pos.copy()
-            mask[on] = sm
-            block.append(mask)
-        if len(block) >= BLOCK:
-            yield np.array(block)
-            block = []
-    if block:
-        yield np.array(block)
-
-
-def _affine_rank(p: np.ndarray) -> int:
-    diffs = (p - p[0]).astype(float)
-    return int(np.linalg.matrix_rank(diffs)) if len(p) > 1 else 0
-
-
-def _space_blocks(p: np.ndarray):
-    """Splits of points in general 3-D position: planes through every triple, in blocks."""
-    n = len(p)
-    seen = set()
-    triples_iter = combinations(range(n), 3)
-    while True:
-        chunk = np.array(list(islice(triples_iter, BLOCK)))
-        if len(chunk) == 0:
-            return
-        a, b, c = p[chunk[:, 0]], p[chunk[:, 1]], p[chunk[:, 2]]
-        normals = np.cross(b - a, c - a)
-        keep = np.any(normals != 0, axis=1)
-        chunk, a, normals = chunk[keep], a[keep], normals[keep]
-        if len(chunk) == 0:
-            continue
-        # side[t, i] = (p_i - a_t) . normal_t
-        side = np.einsum("tk,ik->ti", normals, p) - np.einsum("tk,tk->t", normals, a)[:, None]
-        pos = side > 0
-        on = side == 0
-        generic = on.sum(axis=1) == 3
-        rows = np.nonzero(generic)[0]
-        tri = chunk[rows]
-        out = [pos]
-        for bits in range(1, 8):
-            m = pos[rows].copy()
-            for k in range(3):
-                if bits >> k & 1:
-                    m[np.arange(len(rows)), tri[:, k]] = True
-            out.append(m)
-        yield np.concatenate(out, axis=0)
-        for t in np.nonzero(~generic)[0]:
-            idx = np.nonzero(on[t])[0]
-            # Every triple inside a plane with four or more points gives the
-            # same plane; enumerate its splits once.
-            key = idx.tobytes()
-            if key in seen:
-                continue
-            seen.add(key)
-            for sub in _plane_blocks(p[idx], normals[t]):
-                masks = np.repeat(pos[t][None, :], len(sub), axis=0)
-                masks[:, idx] = sub
-                yield masks
-
-
-def candidate_blocks(points: np.ndarray):
-    """Blocks of boolean rows (splits x points) covering every hyperplane split.
-
-    ``points`` are distinct integer points with one to three coordinates.
-    """
-    p = _as_exact(points)
-    n, d = p.shape
-    if n == 1:
-        yield np.ones((1, 1), dtype=bool)
-        return
-    rank = _affine_rank(p)
-    if rank <= 1:
-        direction = next(p[i] - p[0] for i in range(1, n) if np.any(p[i] != p[0]))
-        t = (p - p[0]) @ direction if d > 1 else (p[:, 0] - p[0, 0])
-        yield np.array(_line_masks(np.asarray(t)))
-        return
-    if d == 2 or rank == 2:
-        if d == 2:
-            p3 = np.concatenate([p, np.zeros((n, 1), dtype=p.dtype)], axis=1)
-            normal = np.array([0, 0, 1], dtype=p.dtype)
-        else:
-            p3 = p
-            j = next(k for k in range(2, n) if np.any(np.cross(p[1] - p[0], p[k] - p[0]) != 0))
-            normal = np.cross(p[1] - p[0], p[j] - p[0])
-        yield from _plane_blocks(p3, normal)
-        return
-    yield from _space_blocks(p)
-
-
-def candidate_splits(points: np.ndarray) -> np.ndarray:
-    """All candidate splits as one matrix (for small point sets and tests)."""
-    return np.concatenate(list(candidate_blocks(points)), axis=0)
-
-
-def split_costs(points: np.ndarray, weights: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """Total within-cluster sum of squares of each split (inf if a side is empty)."""
-    x = points.astype(float)
-    w = weights.astype(float)
-    wx = x * w[:, None]
-    total_w = w.sum()
-    total_s = wx.sum(axis=0)
-    sumsq = (w * (x * x).sum(axis=1)).sum()
-    mf = masks.astype(float)
-    wa = mf @ w
-    sa = mf @ wx
-    wb = total_w - wa
-    sb = total_s - sa
-    with np.errstate(divide="ignore", invalid="ignore"):
-        cost = sumsq - (sa * sa).sum(axis=1) / wa - (sb * sb).sum(axis=1) / wb
-    cost[(wa <= 0) | (wb <= 0)] = np.inf
-    return cost
+NUDGE = 1e-6
+
+
+def _best_in_space(points: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Cheapest split of distinct points with two or three coordinates."""
+    n = len(points)
+    x = points - np.average(points, axis=0, weights=weights)  # the sums of both sides then differ in sign only
+    x = np.pad(x, ((0, 0), (0, 3 - x.shape[1])))
+    moved = x + np.random.default_rng(1).uniform(-NUDGE, NUDGE, x.shape)
+    carried = np.column_stack([weights, weights[:, None] * x]).T  # weight and weighted place of each point
+    best, best_gain = None, -1.0
+    for i in range(n - 1):
+        others = np.arange(i + 1, n)
+        away = moved - moved[i]
+        axis = away[others]
+        flat = np.eye(3)[np.abs(axis).argmin(axis=1)]
+        east = np.cross(axis, flat)
+        north = np.cross(axis, east) / np.linalg.norm(axis, axis=1)[:, None]
+        angle = np.arctan2(north @ away.T, east @ away.T)
+        above = angle >= 0  # side of each point before the plane turns
+        turn = np.argsort(np.where(above, angle, angle + np.pi), axis=1)
+        idle = np.zeros_like(above)
+        idle[:, i] = idle[np.arange(len(others)), others] = True  # the two points on the line don't change sides
+        begins, changes = np.where(above & ~idle, 1.0, 0.0), np.where(idle, 0.0, np.where(above, -1.0, 1.0))
+        changes = np.take_along_axis(changes, turn, axis=1)
+        sums = [(begins @ c)[:, None] + np.cumsum(changes * c[turn], axis=1) for c in carried]
+        for side in (np.full(len(others), i), others):  # one of the two joins the upper side
+            weight, *place = (s + c[side][:, None] for s, c in zip(sums, carried))
+            gain = sum(p * p for p in place) * (1 / weight + 1 / (carried[0].sum() - weight))
+            row, step = np.unravel_index(gain.argmax(), gain.shape)
+            if gain[row, step] > best_gain:
+                best_gain = gain[row, step]
+                best = begins[row] > 0
+                best[turn[row, :step + 1]] ^= ~idle[row, turn[row, :step + 1]]
+                best[side[row]] = True
+    return best
 
 
 def _best_on_a_line(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -203,12 +93,7 @@ def best_two_split(points: np.ndarray, weights: np.ndarray | None = None) -> np.
     if uniq.shape[1] == 1:
         best = _best_on_a_line(uniq[:, 0], counts)
     else:
-        best, best_cost = None, np.inf
-        for block in candidate_blocks(uniq):
-            costs = split_costs(uniq, counts, block)
-            i = int(np.argmin(costs))
-            if costs[i] < best_cost:
-                best, best_cost = block[i].copy(), costs[i]
+        best = _best_in_space(uniq, counts)
     w = counts.astype(float)
     ca = (uniq[best] * w[best, None]).sum(axis=0) / w[best].sum()
     cb = (uniq[~best] * w[~best, None]).sum(axis=0) / w[~best].sum()

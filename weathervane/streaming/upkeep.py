@@ -8,8 +8,6 @@ Landings must arrive in the order of ``landed_at``, in batches of any size.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -47,7 +45,9 @@ def stored(spark: SparkSession, path: str, schema: str, before: int | None = Non
     read = spark.read.schema(schema).option("basePath", path)
     groups = [[f"{path}/batch={n}" for n in later], [f"{path}/upto={whole}"] if whole >= 0 and not (newest_only and later) else []]
     found = [read.parquet(*paths).select(*names) for paths in groups if paths]
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+    if not found:
+        return spark.createDataFrame([], schema)
+    return found[0].union(found[1]) if len(found) > 1 else found[0]
 
 
 def _store(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = (), name: str = "batch") -> None:
