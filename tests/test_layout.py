@@ -22,7 +22,7 @@ def _imports(path: pathlib.Path) -> set[str]:
 
 def test_library_imports_only_itself_and_public_packages():
     allowed = {"weathervane", "pyspark", "numpy", "pandas", "__future__", "collections", "dataclasses",
-               "decimal", "itertools", "math", "uuid", "sys", "argparse", "inspect"}
+               "decimal", "itertools", "math", "uuid", "sys", "argparse", "inspect", "pyarrow"}
     # Optional parts have packages of their own.
     for path in set(ROOT.rglob("*.py")) - set(ROOT.glob("llm/*.py")):
         assert "weathervane.llm" not in path.read_text(), path
