@@ -112,8 +112,14 @@ def _all_contexts(texts: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=names)
 
         pieces, waiting = [], 0
+        seen: dict[tuple, int] = {}  # copies of a text in this task: two already show that all its passages repeat
         for batch in few_rows(batches):
             for key, size, text in zip(*(c.to_pylist() for c in batch.columns)):
+                copies = seen.get((key, size), 0)
+                if copies == 2:
+                    continue
+                if copies or len(seen) < 100_000:
+                    seen[key, size] = copies + 1
                 for offset in range(0, size - length + 1, BYTES_AT_ONCE):
                     pieces.append((key, size, offset, text[offset:offset + BYTES_AT_ONCE + length - 1]))
                     waiting += len(pieces[-1][3])
