@@ -188,9 +188,10 @@ def training_words(docs: DataFrame, is_training: Column, rows_per_language: int
     """
     labelled = docs.where(is_training & F.col("lang").isNotNull() & F.col("text").isNotNull())
     # Hashes are spread evenly, so those wanted lie in a share of their range known from the count; the rest needn't be ranked.
+    # The counts have a row per language, far less than the models that the driver holds of each.
     counts = labelled.groupBy("lang").agg(F.count("lang").alias("documents"))
     share = F.xxhash64("doc_id") / F.lit(2.0 ** 64) + 0.5
-    low = labelled.select("doc_id", "lang").join(counts, "lang").where(share * F.col("documents") <= 2 * rows_per_language)
+    low = labelled.select("doc_id", "lang").join(F.broadcast(counts), "lang").where(share * F.col("documents") <= 2 * rows_per_language)
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (low.withColumn("place", F.row_number().over(by_hash))
               .where(F.col("place") <= rows_per_language).select("doc_id").distinct())
