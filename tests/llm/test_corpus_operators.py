@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from weathervane.llm import (byte_bpe, fingerprints, jaccard_join, language_id, license_scan, line_rules, packing,
                              sharding, token_counts, toxicity)
+from weathervane.llm.license_texts import LICENSE_TEXTS
 
 ODD = ["", None, " ", "a", "a  b", " x\n\ny ", "one two\tthree", "<|endoftext|>", "a<|endoftext|> b", "▁x ▁", "été 漢字 😀",
        "it's 12½ !!", "\x00\x1c", "word " * 3000, "z" * 5000, "a", "a"]
@@ -158,6 +159,32 @@ def test_license_notices(spark):
     assert [got[i].n_words for i in (0, 3, 4, 5)] == [20, 0, 0, 1]
 
 
+def test_license_spans_are_verified(spark):
+    whole = {label: text.split() for label, text in LICENSE_TEXTS.items()}
+    filler = prose(5, 30)
+    cut = lambda label, start, end: f"{filler} {' '.join(whole[label][start:end])} {filler}"
+    texts = [filler + " creative commons" * 50, "the software is provided " * 200, cut("mit", 60, 110), cut("bsd", 120, 175),
+             cut("bsd", 120, 135), cut("apache", 30, 75), (filler + " ") * 2000 + cut("isc", 0, 99)]
+    texts += [" ".join(words) for words in whole.values()]
+    got = by_id(license_scan.scan_licenses(table(spark, texts)))
+    assert [got[i].labels for i in range(len(texts))] == ["", "", "mit", "bsd", "", "apache", "isc", *whole]
+
+
+def test_license_phrases_by_brute_force(spark):
+    rng = random.Random(8)
+    texts = [" ".join(rng.choice(["GNU", "general", "public", "license", "Apache", "cc", "by", "mit"])
+                      for _ in range(rng.randint(0, 60))) for _ in range(80)]
+    texts += ["gnu general public license apache license mit license"] * 2
+    got = by_id(license_scan.scan_licenses(table(spark, texts)))
+    for i, text in enumerate(texts):
+        words = text.lower().split()
+        places = [(at, label) for phrase, label in license_scan.PHRASES.items() for at in range(len(words))
+                  if words[at:at + len(phrase.split())] == phrase.split()]
+        assert got[i].n_base == len(places)
+        assert got[i].base_labels == ",".join(sorted({label for _, label in places}))
+        assert (got[i].first_word, got[i].last_word) == (min(places)[0] if places else None, max(places)[0] if places else None)
+
+
 def test_fingerprints_estimate_resemblance(spark):
     words = [prose(i, 900).split() for i in range(4)]
     texts = [" ".join(words[0]), " ".join(words[0][:600] + words[1][:300]), " ".join(words[0]), "", None, "a b", "é" * 7]
