@@ -5,6 +5,7 @@ All texts here are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter, defaultdict
@@ -201,6 +202,28 @@ def test_fingerprints_estimate_resemblance(spark):
     assert fingerprints.sketch_groups(sketched, "part").first().sketch == sorted({*parts[0], *parts[1]})[:128]
 
 
+@pytest.mark.parametrize("ids", [range(40), [i * i * 10 ** 12 for i in range(40)], [None, None, 3, 3] + [7] * 30 + [9]])
+def test_edited_texts_by_brute_force(spark, monkeypatch, ids):
+    """However ids are spread over buckets, the next document is found."""
+    monkeypatch.setattr(fingerprints, "ROWS_PER_BUCKET", 6)
+    rng = random.Random(6)
+    rows = sorted(((i, prose(rng.random(), rng.randint(0, 30))) for i in ids), key=lambda r: (r[0] is not None, r))
+    want = Counter()
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        half = len(text) // 2
+        edited = text[:len(text) - half] + following[:half]
+        want[doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest()] += 1
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = fingerprints.fingerprint_edits(docs).select("doc_id", "n_chars", "edited_sha256")
+    assert Counter(map(tuple, got.collect())) == want
+
+
+def test_frequent_words_of_several_tokens_are_known_at_once(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    known = token_counts.frequent_word_lengths(table(spark, ["xqzvw and xqzvw", "and once", None]), model)
+    assert known == {"xqzvw": len(model.encode("xqzvw")), "and": 1} and known["xqzvw"] > 1
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     texts = ODD[:12] + [prose(i, 5 + i) for i in range(200)]
     rows = sorted(sharding.shard_documents(table(spark, texts), 5).collect(), key=lambda r: r.doc_id)

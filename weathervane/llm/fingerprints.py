@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
-IDS_PER_BUCKET = 1024
-MOST_BROADCAST_ROWS = 200_000
+ROWS_PER_BUCKET = 1_000
+MOST_BUCKETS = 4_000
+SHARES = 64  # in which the hashes of a large group are merged first
 
 
 def _let(value: Column, body) -> Column:
@@ -70,13 +71,17 @@ def as_text(a: Column) -> Column:
 def sketch_groups(sketched: DataFrame, by: str, k: int = SKETCH_SIZE) -> DataFrame:
     """One merged sketch per value of ``by``, from rows with a ``sketch``.
 
-    Each task keeps only a group's ``k`` smallest hashes before the shuffle,
-    so a group may hold any share of the rows.
+    Rows of a group are first merged in many shares, each of which passes on
+    its ``k`` smallest hashes, so a group may hold any share of the rows.
     """
     hashes = sketched.select(by, F.explode("sketch").alias("hash")).distinct()
-    smallest = F.row_number().over(Window.partitionBy(by).orderBy("hash"))
-    return (hashes.withColumn("place", smallest).where(F.col("place") <= k)
-            .groupBy(by).agg(F.sort_array(F.collect_list("hash")).alias("sketch")))
+
+    def smallest(of: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))
+        return of.withColumn("place", place).where(F.col("place") <= k)
+
+    shares = smallest(hashes.withColumn("share", F.pmod("hash", F.lit(SHARES))), by, "share")
+    return smallest(shares, by).groupBy(by).agg(F.sort_array(F.collect_list("hash")).alias("sketch"))
 
 
 def fingerprint_edits(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
@@ -90,8 +95,10 @@ def fingerprint_edits(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
 
     Documents meet in buckets of neighbouring ids, which is the one shuffle of
     texts; the last of a bucket finds its neighbour through a small table.
+    Quantiles of the ids bound the buckets, however the ids are spread.
     """
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _bucket().alias("bucket"))
+    docs = docs.select("doc_id", "text").withColumn("bucket", _bucket(docs))
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "bucket")
     in_order = Window.partitionBy("bucket").orderBy("doc_id", "text")
     half = F.floor(F.char_length("text") / 2).cast("int")
     edited = F.concat(F.substring(F.col("text"), F.lit(1), F.char_length("text") - half),
@@ -111,19 +118,26 @@ def fingerprint_edits(docs: DataFrame, k: int = SKETCH_SIZE) -> DataFrame:
         distinct_shingles(F.col("own"), k).alias("n_shingles"))
 
 
-def _bucket() -> Column:
-    return F.floor(F.coalesce("doc_id", F.lit(-1)) / IDS_PER_BUCKET)
+def _bucket(docs: DataFrame) -> Column:
+    """Number of the bucket that an id lies in: buckets hold about as many rows each, those without id lie in the first."""
+    n = docs.select(F.count("doc_id")).first()[0]
+    buckets = min(MOST_BUCKETS, n // ROWS_PER_BUCKET + 1)
+    if buckets == 1:
+        return F.lit(0)
+    shares = F.array(*(F.lit(i / buckets) for i in range(1, buckets)))
+    bounds = docs.select(F.array_distinct(F.percentile_approx("doc_id", shares, 10 * buckets))).first()[0]
+    return F.coalesce(F.size(F.filter(F.lit(bounds), lambda bound: bound <= F.col("doc_id"))), F.lit(0))
 
 
 def _first_of_next_bucket(docs: DataFrame, k: int) -> DataFrame:
     """Per bucket the text that follows its last document, with its sketch."""
-    firsts = (docs.select("doc_id", _bucket().alias("bucket"))
-              .groupBy("bucket").agg(F.min("doc_id").alias("first_id")))
-    by_bucket = Window.orderBy("bucket")  # one narrow row per 1,024 ids
-    following = firsts.select("bucket", F.coalesce(
-        F.lead("first_id").over(by_bucket), F.first("first_id").over(by_bucket)).alias("doc_id"))
-    if firsts.count() <= MOST_BROADCAST_ROWS:
-        following = F.broadcast(following)
-    return (docs.select("doc_id", "text").join(following, "doc_id")
-            .groupBy("bucket").agg(F.min(F.coalesce("text", F.lit(""))).alias("border_text"))
+    without_id = F.count_if(F.col("doc_id").isNull()) > 0  # null comes first
+    first_ids = docs.groupBy("bucket").agg(F.when(~without_id, F.min("doc_id")).alias("first_id"))
+    text = F.coalesce("text", F.lit(""))
+    firsts = (docs.join(F.broadcast(first_ids), "bucket")  # a row per bucket
+              .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+              .groupBy("bucket").agg(F.min(text).alias("border_text")))
+    in_order = Window.orderBy("bucket")  # at most MOST_BUCKETS rows
+    return (firsts.withColumn("border_text", F.coalesce(F.lead("border_text").over(in_order),
+                                                        F.first("border_text").over(in_order)))
             .withColumn("border_sketch", sketch(F.col("border_text"), k)))

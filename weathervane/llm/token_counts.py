@@ -3,10 +3,10 @@
 A SentencePiece model in which white space only begins pieces encodes each
 space-separated word on its own, so a text has as many tokens as its words
 have together.  The first tier, sent to every task, holds the lengths of the
-words that the model's own vocabulary lists, which are the frequent ones of
-its training text; its size is bounded by the vocabulary.  Other words are
-encoded once and kept in a bounded cache of the worker.  No word ever leaves
-its task.
+words most frequent in a bounded sample of the documents.  Other words are
+encoded once and kept in a bounded cache of the worker.  The sample decides
+only how often a word must be encoded, never a count, and apart from it no
+word leaves its task.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from weathervane.llm.chunks import Recent
 from weathervane.llm.workers import kept_in_worker, map_texts, tokenizer_file
 
 SPACE = "▁"  # how the model writes a space
+MOST_CHARS = 40  # of a word in the first tier, which bounds its size
 WORD_AND_SPACES = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -52,11 +53,14 @@ class WordLengths:
             return sum(self.words[word[1:]] if len(word) > 1 else 1 for word in words)
 
 
-def frequent_word_lengths(model: sentencepiece.SentencePieceProcessor) -> dict[str, int]:
-    """First tier: every whole word of the vocabulary and its number of tokens."""
-    pieces = map(model.id_to_piece, range(model.get_piece_size()))
-    words = [p[1:] for p in pieces if p[0] == SPACE and p.strip(SPACE) and SPACE not in p[1:]]
-    return dict(zip(words, map(len, model.encode(words))))
+def frequent_word_lengths(docs: DataFrame, model: sentencepiece.SentencePieceProcessor, words: int = 20_000,
+                          sample_rows: int = 2_000) -> dict[str, int]:
+    """First tier: the most frequent words of ``sample_rows`` documents and their numbers of tokens."""
+    sample = docs.where(F.col("text").isNotNull()).select("text").limit(sample_rows)
+    counts = (sample.select(F.explode(F.split(F.translate("text", SPACE, " "), " ")).alias("word"))
+              .where(F.char_length("word").between(1, MOST_CHARS)).groupBy("word").agg(F.count("word").alias("n")))
+    frequent = [r.word for r in counts.where("n > 1").orderBy(F.desc("n"), "word").limit(words).collect()]
+    return dict(zip(frequent, map(len, model.encode(frequent)))) if frequent else {}
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None, max_tokens: int = 4096) -> DataFrame:
@@ -64,12 +68,13 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None, max_tokens: int
 
     ``tokenizer`` is a SentencePiece model file, by default
     ``piece_bpe_32k.model`` in TOKENIZER_DIR.  Null texts count as empty: no
-    bytes, no tokens.  Repeated rows are counted each.
+    bytes, no tokens.  Texts of any length are counted whole, repeated rows
+    each.
     """
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer or tokenizer_file("piece_bpe_32k.model"))
     if any(SPACE in p.lstrip(SPACE) for p in map(model.id_to_piece, range(model.get_piece_size()))):
         raise ValueError("a piece of this model spans a space, so words can't be counted on their own")
-    frequent = docs.sparkSession.sparkContext.broadcast(frequent_word_lengths(model))
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_word_lengths(docs, model))
 
     def rows():
         path = tokenizer or tokenizer_file("piece_bpe_32k.model")
