@@ -124,6 +124,32 @@ def test_near_duplicates_by_brute_force(spark):
     assert [got[i].n_shingles for i in range(len(texts))] == list(map(len, sets))
 
 
+def test_families_without_a_typical_member(spark, monkeypatch):
+    """A chain of texts, each similar only to its neighbours, and copies of both ends: every block meeting counts."""
+    monkeypatch.setattr(jaccard_join, "BLOCK", 7)
+    words = prose(12, 60).split()
+    chain = [" ".join(words)]
+    for i in range(40):
+        words[(i * 13) % 60] = f"new{i}"
+        chain.append(" ".join(words))
+    texts = chain + [chain[0] + f" tail{i}" for i in range(25)] + [chain[-1] + f" end{i}" for i in range(25)]
+    sets = [set(jaccard_join.shingle_set(t).tolist()) for t in texts]
+    component = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b):
+                old, new = max(component[i], component[j]), min(component[i], component[j])
+                component = [new if c == old else c for c in component]
+    ids = {t: i for i, t in enumerate(texts)}
+    links = jaccard_join._family_links(table(spark, texts)).collect()
+    name = {jaccard_join.group_of(jaccard_join.shingle_set(t)): i for t, i in ids.items()}
+    linked = list(range(len(texts)))
+    for a, b in links:
+        old, new = max(linked[name[a]], linked[name[b]]), min(linked[name[a]], linked[name[b]])
+        linked = [new if c == old else c for c in linked]
+    assert linked == component
+
+
 def test_repeated_rows_keep_the_links_of_a_large_family(spark):
     texts = [prose(99, 80)]
     for i in range(30):  # two changed words leave a similarity of 0.77 to the first text

@@ -11,8 +11,12 @@ found in many groups last, since they say little.
 2. Groups with too few rare shingles in that range (short documents, or parts
    of large families of copies) meet again over all their shingles.
 3. Groups still made of frequent shingles belong to large families of copies.
-   Families are compared block by block, and each task returns only links that
-   join something new, never all pairs.
+   Members of one size whose rarest shingles are the same form one prefix
+   group, and prefix groups that share such a shingle are one family.  Each
+   member is first compared with the most typical ones it may be similar to,
+   which joins most of a family in one pass.  Only those left out are compared
+   with all others, block by block, and each task returns only links that join
+   something new, never all pairs.
 
 Every link is verified on the whole shingle sets.
 """
@@ -36,7 +40,8 @@ SHINGLE_WORDS = 5
 FREQUENT = 16  # a shingle in more groups than this is frequent
 DOCUMENT, SHINGLE, IN_RANGE, FREQUENT_SHINGLES, PAIR = range(5)
 MOST_BROADCAST_ROWS = 1_000_000
-BLOCK = 512
+BLOCK, BLOCK_SHINGLES = 512, 250_000  # most texts and shingles of a block, on average
+SHARES = 16
 DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 2_000, 400_000  # what a worker holds as arrays before it passes them on
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -234,10 +239,7 @@ def _unsettled(groups: DataFrame) -> DataFrame:
 
 def _documents_of(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One document of each group, by its id."""
-    ids = groups.select("doc_id")
-    if ids.count() <= MOST_BROADCAST_ROWS:
-        ids = F.broadcast(ids)
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return docs.select("doc_id", "text").join(_broadcast_if_small(groups.select("doc_id")), "doc_id", "left_semi")
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -255,70 +257,128 @@ def verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
     texts = map_texts(_documents_of(docs, groups.join(members, "a")), "a long, text string",
                       lambda: lambda doc_id, text: [(group_of(shingle_set(text)), text)]).dropDuplicates(["a"])
 
+    return _similar_pairs(pairs.join(texts, "a").join(texts.toDF("b", "other"), "b"))
+
+
+def _similar_pairs(both: DataFrame) -> DataFrame:
+    """Those rows of ``a``, ``b`` whose texts ``text`` and ``other`` are similar."""
     def rows():
         sets = Recent(shingle_set, 8)
         sets_of = lambda text: sets[text] if len(text) < 100_000 else shingle_set(text)
         return lambda a, b, text, other: [(a, b)] if similar(sets_of(text), sets_of(other)) else []
 
-    both = pairs.join(texts, "a").join(texts.toDF("b", "other"), "b")
     return map_texts(both, "a long, b long", rows, ("a", "b", "text", "other"))
 
 
-def _family_keys(texts: DataFrame) -> DataFrame:
-    """Groups by the rarest quarter of their shingles (``key``), and by size so that only near sizes meet.
+def _prefix_groups(texts: DataFrame) -> DataFrame:
+    """Per text ``a`` its size ``n``, ``prefix``, ``prefix_group`` and how ``common`` its shingles are.
 
-    ``texts`` has one text of each group: repeats would take several places in the quarter.
+    The prefix is what other texts share of the rarest quarter of its shingles;
+    texts of one size with the same prefix are one group.  ``texts`` has one
+    text of each set: repeats would take several places in the quarter.
     """
     shingles = map_texts(texts, "token long, a long, n int", lambda: lambda a, text: [
         (t, a, len(s)) for s in [shingle_set(text)] for t in s.view(np.int64).tolist()], ("a", "text")).checkpoint()
     rarity = shingles.groupBy("token").agg(F.count("a").alias("groups"))
-    rarest_first = Window.partitionBy("a").orderBy("groups", "token")
-    band = F.floor(F.log("n") / F.log(F.lit(4 / 3)))
-    return (shingles.join(rarity, "token").withColumn("place", F.row_number().over(rarest_first))
+    own = Window.partitionBy("a")
+    return (shingles.join(rarity, "token").withColumn("place", F.row_number().over(own.orderBy("groups", "token")))
+            .withColumn("common", F.avg("groups").over(own))
             .where((F.col("place") <= prefix_length(F.col("n"))) & (F.col("groups") > 1))
-            .select("a", "n", F.explode(F.array(F.xxhash64("token", band), F.xxhash64("token", band + 1)))
-                    .alias("key")).checkpoint())
+            .groupBy("a", "n", "common").agg(F.sort_array(F.collect_list("token")).alias("prefix"))
+            .withColumn("prefix_group", F.xxhash64("n", "prefix")).checkpoint())
 
 
-def _family_links(docs: DataFrame) -> DataFrame:
-    """Links that connect the similar ones among groups that share even their rarest shingles with many others.
+def _families(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``family`` of each prefix group, and its ``leader`` texts: the most typical ones it may be similar to."""
+    groups = members.groupBy("prefix_group").agg(
+        F.max(F.struct("common", "a")).alias("typical"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+    # Sizes within a third of each other have one of two neighbouring bands in common.
+    keys = groups.select("prefix_group", "typical", _band().alias("band"), F.explode("prefix").alias("token")).select(
+        "prefix_group", "typical",
+        F.explode(F.array(F.xxhash64("token", "band"), F.xxhash64("token", F.col("band") + 1))).alias("key")).checkpoint()
+    at_key = keys.groupBy("key").agg(F.min("prefix_group").alias("hub"), F.max("typical").alias("leader"))
+    met = keys.select("prefix_group", "key").join(at_key, "key").select(
+        "prefix_group", "hub", F.col("leader.a").alias("leader")).distinct().checkpoint()
+    joined = connected_components(met.select(F.col("prefix_group").alias("a"), F.col("hub").alias("b")))
+    families = (groups.select("prefix_group").join(joined.toDF("prefix_group", "family"), "prefix_group", "left")
+                .withColumn("family", F.coalesce("family", "prefix_group")))
+    leaders = met.select("prefix_group", "leader").union(groups.select("prefix_group", "typical.a")).distinct()
+    return families, leaders
 
-    Groups that meet at a key, directly or through others, are one family.  A
-    family is cut into blocks of near sizes, and each two blocks of possibly
-    similar sizes are compared in a task of their own, which returns only the
-    links that join something new: fewer than the groups it read.
-    """
+
+def _band() -> Column:
+    return F.floor(F.log("n") / F.log(F.lit(4 / 3)))
+
+
+def _family_links(docs: DataFrame) -> DataFrame:
+    """Links that connect the similar ones among groups that share even their rarest shingles with many others."""
     texts = map_texts(docs, "a long, text string", lambda: lambda _, text: [(group_of(shingle_set(text)), text)])
     texts = texts.dropDuplicates(["a"]).checkpoint()
-    keys = _family_keys(texts)
-    hubs = keys.groupBy("key").agg(F.min("a").alias("b"))
-    families = connected_components(keys.join(hubs, "key").select("a", "b")).withColumnRenamed("node", "a")
-    by_size = Window.partitionBy("component").orderBy("n", "a")
-    placed = (families.join(keys.select("a", "n").distinct(), "a")
-              .withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK)).checkpoint())
-    blocks = placed.groupBy("component", "block").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    later = blocks.select("component", F.col("block").alias("other"), F.col("least").alias("other_least"))
-    meetings = (blocks.join(later, "component")
-                .where((F.col("block") <= F.col("other")) & (3 * F.col("other_least") <= 4 * F.col("most")))
-                .select("component", F.struct("block", "other").alias("meeting"),
+    members = _prefix_groups(texts)
+    families, leaders = _families(members)
+
+    # A leader may have a large part of all rows as its partners, so its text goes to several places.
+    share = F.pmod(F.xxhash64("a"), F.lit(SHARES)).cast("int")
+    stars = (members.select("a", "prefix_group").join(leaders, "prefix_group").where("a <> leader")
+             .select("a", F.col("leader").alias("b"), share.alias("share")).distinct())
+    other = texts.join(leaders.select(F.col("leader").alias("a")).distinct(), "a").select(
+        F.col("a").alias("b"), F.col("text").alias("other"), F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))).alias("share"))
+    links = _similar_pairs(stars.join(texts, "a").join(other, ["b", "share"])).checkpoint()
+
+    joined = connected_components(links).withColumnRenamed("node", "a")
+    placed = (members.select("a", "n", _band().alias("band"), "prefix_group").join(families, "prefix_group")
+              .join(joined, "a", "left").withColumn("component", F.coalesce("component", "a"))
+              .drop("prefix_group").checkpoint())
+    return links.union(_links_of_the_rest(placed, texts))
+
+
+def _links_of_the_rest(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between members of a family that are in different components, as far as they join something new.
+
+    One of two such members is outside the family's largest component.  Those
+    outside are cut into blocks, as are all others, and blocks of near sizes
+    meet in a task of their own.
+    """
+    sizes = placed.groupBy("family", "component").agg(F.count("a").alias("members"))
+    largest = sizes.groupBy("family").agg(F.max(F.struct("members", "component")).alias("largest"),
+                                          F.count("component").alias("components")).where("components > 1")
+    open_ones = (placed.join(_broadcast_if_small(largest), "family")
+                 .withColumn("outside", F.col("component") != F.col("largest.component"))
+                 .select("a", "n", "band", "family", "component", "outside"))
+    cell = ["family", "band", "outside"]
+    counts = open_ones.groupBy(*cell).agg(
+        F.ceil(F.greatest(F.count("a") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).checkpoint()
+    blocks = counts.select(*cell, F.explode(F.sequence(F.lit(1).cast("long"), "blocks")).alias("number"))
+    blocks = blocks.select("family", "band", F.struct("outside", "band", "number").alias("block"))
+    others = blocks.toDF("family", "other_band", "other")
+    meetings = (blocks.where("block.outside").join(others, "family").where("abs(band - other_band) <= 1")
+                .where("not other.outside or block <= other")
+                .select("family", F.struct("block", "other").alias("meeting"),
                         F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
-    return (placed.join(meetings, ["component", "block"]).join(texts, "a")
-            .select("component", "meeting", "a", "text")
-            .groupBy("component", "meeting").applyInPandas(_joining_links, "a long, b long"))
+    number = F.pmod(F.xxhash64("a"), F.col("blocks")) + 1
+    return (open_ones.join(_broadcast_if_small(counts), cell)
+            .withColumn("block", F.struct("outside", "band", number.alias("number")))
+            .join(meetings, ["family", "block"]).join(texts, "a")
+            .select("family", "meeting", "a", "component", "outside", "text")
+            .groupBy("family", "meeting").applyInPandas(_joining_links, "a long, b long"))
+
+
+def _broadcast_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= MOST_BROADCAST_ROWS else table
 
 
 def _joining_links(members: pd.DataFrame) -> pd.DataFrame:
-    """A spanning forest of the similarity links among a few sets."""
+    """Similarity links from sets that are ``outside`` to any, as far as they join two components."""
     names = members["a"].to_numpy()
     sets = [shingle_set(text) for text in members["text"]]
     sizes = np.array([len(s) for s in sets])
     starts = np.r_[0, np.cumsum(sizes)[:-1]]
     codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
     inside = np.zeros(codes.max() + 1, bool)
-    component = np.arange(len(sets))
+    component = members["component"].to_numpy().copy()
     links = []
-    for i, start in enumerate(starts):
-        own = codes[start:start + sizes[i]]
+    for i in np.flatnonzero(members["outside"].to_numpy()):
+        own = codes[starts[i]:starts[i] + sizes[i]]
         inside[own] = True
         common = np.add.reduceat(inside[codes], starts, dtype=np.int64)
         inside[own] = False
@@ -389,6 +449,4 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", key))
     kept = linked.groupBy("component").agg(first.alias("first")).select(F.col("first")[key].alias(key))
     copies = linked.select(key).join(kept, key, "left_anti").checkpoint()
-    if copies.count() <= MOST_BROADCAST_ROWS:
-        copies = F.broadcast(copies)
-    return keyed.join(copies, key, "left_anti").select(docs.columns)
+    return keyed.join(_broadcast_if_small(copies), key, "left_anti").select(docs.columns)
