@@ -52,6 +52,20 @@ def test_current_monthly_means_take_old_readings_out(spark, tmp_path):
     assert read() == want
 
 
+def test_current_monthly_means_keep_a_year_in_few_files(spark, tmp_path):
+    rows = [landed(1, 1, station=f"s{i}", date=f"{2018 + i % 3}0105", offset=i) for i in range(120)]
+
+    def run():
+        stream = landings.landed_lines(spark, str(tmp_path / "in"))
+        upkeep.current_monthly_means(stream, str(tmp_path / "out"), str(tmp_path / "state"), 1).awaitTermination()
+
+    drain(spark, tmp_path / "in", [rows], run)
+    for folder in ("batch=0", "upto=0"):
+        years = sorted((tmp_path / "out" / "readings" / folder).glob("year=*"))
+        assert [len(list(year.glob("*.parquet"))) for year in years] == [1, 1, 1]
+    assert {r.n_temp for r in upkeep.read_current_monthly_means(spark, str(tmp_path / "out")).collect()} == {40}
+
+
 def test_silent_stations_are_reported_once(spark, tmp_path):
     batches = [
         [landed(1, 0), landed(2, 0, station="gone"), landed(3, 0, station="exact")],

@@ -51,6 +51,9 @@ def stored(spark: SparkSession, path: str, schema: str, before: int | None = Non
 
 
 def _store(rows: DataFrame, path: str, batch_id: int, by: tuple[str, ...] = (), name: str = "batch") -> None:
+    """Write the folder of a batch; with ``by``, each value's rows lie in few files, however many tasks made them."""
+    if by:
+        rows = rows.hint("rebalance", *by)
     rows.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/{name}={batch_id}")
 
 
