@@ -105,3 +105,20 @@ def test_stream_of_current_readings_with_compaction(spark, tmp_path):
     assert landings.compact_current(spark, out, snaps) >= 1
     assert _key_rows(landings.read_current(spark, out, snaps)) == want
     assert _key_rows(landings.read_current(spark, out)) == want
+    # A merge shuffles once, and a snapshot without later batches isn't merged again.
+    shuffles = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+    assert shuffles(landings.read_current(spark, out)) == 1
+    assert shuffles(landings.read_current(spark, out, snaps)) == 0
+
+
+def test_both_merges_pick_the_same_reading(spark):
+    """Made-up landings that tie by time, by load or by both."""
+    times = [dt.datetime(2000, 2, 1), dt.datetime(2000, 2, 1), dt.datetime(2000, 1, 1)]
+    rows = [("A", str(20000101 + i % 3), i, None if i % 2 else i, -i, i * 7 % 5 - 2, times[i * 7 % 5 % 3], i * 11 % 40)
+            for i in range(40)]
+    df = spark.createDataFrame(rows, "station string, date_raw string, temp int, prcp int, wind int, load_id long, "
+                                     "landed_at timestamp, byte_offset long").repartition(4)
+    merged = sorted(map(tuple, current.merge_reduced(df).collect()))
+    assert merged == sorted(map(tuple, current.latest_per_key(df).collect()))
+    assert merged == sorted(max((r for r in rows if r[1] == day), key=lambda r: (r[6], r[5], r[7]))
+                            for day in ("20000101", "20000102", "20000103"))

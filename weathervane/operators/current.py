@@ -70,6 +70,16 @@ def latest_per_key(rows: DataFrame) -> DataFrame:
     return newest.select(*KEY, *[F.col(f"new_{c}").alias(c) for c in VERSION_COLUMNS if c not in KEY])
 
 
+def merge_reduced(rows: DataFrame) -> DataFrame:
+    """Like :func:`latest_per_key`, for rows of which few share a station-date, as in a merge of reduced batches.
+
+    One aggregate over a struct takes a single shuffle and no rank to compare;
+    it sorts the rows of each task, where the hash aggregates have little to combine.
+    """
+    newest = rows.groupBy(*KEY).agg(F.max(F.struct("landed_at", "load_id", "byte_offset", *READINGS)).alias("newest"))
+    return newest.select(*[c if c in KEY else F.col(f"newest.{c}") for c in VERSION_COLUMNS])
+
+
 def current_readings(obs: DataFrame) -> DataFrame:
     """One row per (station, date_raw): the reading of the latest landing."""
     return latest_per_key(obs).select(*CURRENT_COLUMNS)

@@ -164,7 +164,7 @@ def current_observations(lines: DataFrame, out_path: str, checkpoint: str,
     table with :func:`read_current`.
     """
     def best(batch: DataFrame) -> DataFrame:
-        return current_op.latest_per_key(observations.parse_observations(batch))
+        return current_op.merge_reduced(observations.parse_observations(batch))
 
     return start_stream(lines.writeStream.foreachBatch(_foreach(out_path, best)), checkpoint, trigger)
 
@@ -223,6 +223,8 @@ def _snapshot_and_deltas(spark: SparkSession, deltas_path: str, snapshots_path:
 def _merged(spark: SparkSession, deltas_path: str, snapshots_path: str | None,
             merge: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
     snapshot, deltas = _snapshot_and_deltas(spark, deltas_path, snapshots_path)
+    if snapshot is not None and deltas.isEmpty():
+        return snapshot, deltas  # merged when it was written
     rows = deltas if snapshot is None else snapshot.unionByName(deltas.select(*snapshot.columns))
     return merge(rows), deltas
 
@@ -254,7 +256,7 @@ def _latest_by_batch(key: list[str]) -> Callable[[DataFrame], DataFrame]:
 
 
 def _current_merge(rows: DataFrame) -> DataFrame:
-    return current_op.latest_per_key(rows.select(*current_op.VERSION_COLUMNS))
+    return current_op.merge_reduced(rows.select(*current_op.VERSION_COLUMNS))
 
 
 def read_latest_per_key(spark: SparkSession, path: str, key: list[str],
