@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from weathervane.llm import repeated_passages
+from weathervane.llm import queries, repeated_passages
 
 
 def plain_kept(texts, length):
@@ -68,3 +68,14 @@ def test_long_texts_repeated_rows_and_empty_tables(spark, monkeypatch):
     twice = repeated_passages.remove_repeated(docs.where("doc_id = 0").union(docs.where("doc_id = 0"))).collect()
     assert [bytes(r.kept) for r in twice] == [b"", b""]
     assert repeated_passages.remove_repeated(docs.where("false")).collect() == []
+
+
+def test_query_returns_the_text_that_is_left(spark, tmp_path):
+    rng = random.Random(3)
+    shared = "".join(rng.choices("abcdefghij ", k=500))
+    texts = ["before " + shared + "é", "漢" + shared + "\xa9 after", "alone", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in queries.repeated_passages_removed(spark, str(tmp_path)).collect()}
+    assert [rows[i].text for i in range(4)] == ["before é", "漢© after", "alone", ""]
+    assert [rows[i].n_removed for i in range(4)] == [500, 500, 0, 0]

@@ -76,11 +76,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without the 400-byte passages that occur more than once."""
+    """What is left of every document without the 400-byte passages that occur more than once.
+
+    ``text`` is the text that is left; a character that was cut in two shows as U+FFFD.
+    """
     cleaned = repeated_passages.remove_repeated(read_table(spark, data_dir, "documents"), 400)
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s.length)
     return cleaned.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
-                          F.sha2("kept", 256).alias("kept_sha256"))
+                          F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
