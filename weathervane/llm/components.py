@@ -4,32 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of links ``a``, ``b``.
 
-    Alternates two steps until nothing changes: every node's larger
-    neighbours are hung below its smallest neighbour, then its smaller ones.
-    The number of rounds grows with the logarithm of the longest path, links
-    never multiply, and a node with very many neighbours is only aggregated.
-    Each round is cut from its lineage by a checkpoint.
+    Alternates two steps until every node hangs directly below the smallest of
+    its component: every node's larger neighbours are hung below its smallest
+    neighbour, then its smaller ones.  The number of rounds grows with the
+    logarithm of the longest path, links never multiply, and a node with very
+    many neighbours is only aggregated.  Each round is cut from its lineage by
+    a checkpoint.  Up to a million nodes are broadcast, here and where the
+    result is joined, so that links aren't shuffled for them.
     """
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
     edges = edges.distinct().checkpoint()
-    before = None
     while True:
-        both = edges.union(edges.select("parent", "node"))
-        least = both.groupBy("node").agg(F.min("parent").alias("least"))
-        least = least.select("node", F.least("node", "least").alias("least"))
-        hung = (both.join(least, "node").where("parent > node")
-                .select(F.col("parent").alias("node"), F.col("least").alias("parent")).where("node <> parent"))
-        hung = hung.distinct()
-        smallest = hung.groupBy("node").agg(F.min("parent").alias("least"))
-        edges = (hung.join(smallest, "node").where("parent <> least").select(F.col("parent").alias("node"), "least")
-                 .union(smallest).toDF("node", "parent").distinct().checkpoint())
-        state = edges.agg(F.count("node"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
-        if state == before:
-            break
-        before = state
-    return edges.select("node", F.col("parent").alias("component")).union(
-        edges.select(F.col("parent").alias("node"), F.col("parent").alias("component")).distinct())
+        ends = edges.select(F.explode(F.array(
+            F.struct("node", F.col("parent").alias("other")),
+            F.struct(F.col("parent").alias("node"), F.col("node").alias("other")))).alias("end")).select("end.*")
+        nodes = ends.groupBy("node").agg(
+            F.min("other").alias("least"), F.max("other").alias("most"),
+            F.max(F.when(F.col("other") < F.col("node"), F.col("other"))).alias("parent")).checkpoint()
+        # In a finished component only the smallest node has larger neighbours, and the others have no second parent.
+        count, unfinished = nodes.agg(
+            F.count("node"), F.expr("count_if(parent > least or parent is not null and most > node)")).first()
+        small = F.broadcast if count <= MOST_BROADCAST_ROWS else lambda table: table
+        smallest = small(nodes.select("node", F.least("node", "least").alias("component")))
+        if not unfinished:
+            return smallest
+        hung = ends.where("other > node").join(smallest, "node").select(
+            F.col("other").alias("node"), F.col("component").alias("parent"))
+        least = small(hung.groupBy("node").agg(F.min("parent").alias("least")))
+        edges = hung.join(least, "node").select(
+            F.when(F.col("parent") > F.col("least"), F.col("parent")).otherwise(F.col("node")).alias("node"),
+            F.col("least").alias("parent")).checkpoint()

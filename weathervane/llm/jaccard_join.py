@@ -32,14 +32,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from weathervane.llm.chunks import Recent
-from weathervane.llm.components import connected_components
+from weathervane.llm.components import MOST_BROADCAST_ROWS, connected_components
 from weathervane.llm.workers import few_rows, kept_in_worker, map_texts
 from weathervane.sources.tables import ensure_checkpoint_dir, fresh_output
 
 SHINGLE_WORDS = 5
 FREQUENT = 16  # a shingle in more groups than this is frequent
 DOCUMENT, SHINGLE, IN_RANGE, FREQUENT_SHINGLES, PAIR = range(5)
-MOST_BROADCAST_ROWS = 1_000_000
 BLOCK, BLOCK_SHINGLES = 512, 250_000  # most texts and shingles of a block, on average
 SHARES = 16
 DOCUMENTS_AT_ONCE, PAIRS_AT_ONCE = 2_000, 400_000  # what a worker holds as arrays before it passes them on
@@ -223,13 +222,17 @@ def _groups(met: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that may still be similar if they share every shingle they weren't compared on."""
+    """Pairs ``a``, ``b`` that may still be similar if they share every shingle they weren't compared on.
+
+    ``doc_a`` and ``doc_b`` are the ids of a document of each.
+    """
     pairs = met.where(F.col("kind") == PAIR).groupBy("a", "b").agg(F.sum("value").alias("shared"))
-    sizes = groups.select("a", "n", (F.col("n") - F.col("in_range")).alias("beyond"), "frequent")
-    other = sizes.toDF("b", "m", "beyond_b", "frequent_b")
+    sizes = groups.select("a", "n", (F.col("n") - F.col("in_range")).alias("beyond"), "frequent", F.col("doc_id").alias("doc_a"))
+    other = sizes.toDF("b", "m", "beyond_b", "frequent_b", "doc_b")
     most = F.col("shared") + F.least("frequent", "frequent_b") + F.least("beyond", "beyond_b")
     # 75 % of the union is 3/7 of both sizes together.
-    return (pairs.join(sizes, "a").join(other, "b").where(7 * most >= 3 * (F.col("n") + F.col("m"))).select("a", "b"))
+    return (pairs.join(sizes, "a").join(other, "b").where(7 * most >= 3 * (F.col("n") + F.col("m")))
+            .select("a", "b", "doc_a", "doc_b"))
 
 
 def _unsettled(groups: DataFrame) -> DataFrame:
@@ -250,11 +253,11 @@ def similar(a: np.ndarray, b: np.ndarray) -> bool:
     return 100 * common >= 75 * (len(both) - common)
 
 
-def verified(docs: DataFrame, groups: DataFrame, pairs: DataFrame) -> DataFrame:
+def verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs of groups that are similar, by their whole shingle sets."""
     pairs = pairs.checkpoint()
-    members = pairs.select("a").union(pairs.select("b")).distinct()
-    texts = map_texts(_documents_of(docs, groups.join(members, "a")), "a long, text string",
+    members = pairs.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct()
+    texts = map_texts(_documents_of(docs, members), "a long, text string",
                       lambda: lambda doc_id, text: [(group_of(shingle_set(text)), text)]).dropDuplicates(["a"])
 
     return _similar_pairs(pairs.join(texts, "a").join(texts.toDF("b", "other"), "b"))
@@ -289,7 +292,10 @@ def _prefix_groups(texts: DataFrame) -> DataFrame:
 
 
 def _families(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``family`` of each prefix group, and its ``leader`` texts: the most typical ones it may be similar to."""
+    """The ``family`` of each prefix group that meets others, and the ``leader`` texts of all groups.
+
+    Leaders are the most typical texts that those of a group may be similar to.
+    """
     groups = members.groupBy("prefix_group").agg(
         F.max(F.struct("common", "a")).alias("typical"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
     # Sizes within a third of each other have one of two neighbouring bands in common.
@@ -297,13 +303,10 @@ def _families(members: DataFrame) -> tuple[DataFrame, DataFrame]:
         "prefix_group", "typical",
         F.explode(F.array(F.xxhash64("token", "band"), F.xxhash64("token", F.col("band") + 1))).alias("key")).checkpoint()
     at_key = keys.groupBy("key").agg(F.min("prefix_group").alias("hub"), F.max("typical").alias("leader"))
-    met = keys.select("prefix_group", "key").join(at_key, "key").select(
-        "prefix_group", "hub", F.col("leader.a").alias("leader")).distinct().checkpoint()
+    met = keys.join(at_key, "key").select(
+        "prefix_group", "hub", F.explode(F.array("leader.a", "typical.a")).alias("leader")).distinct().checkpoint()
     joined = connected_components(met.select(F.col("prefix_group").alias("a"), F.col("hub").alias("b")))
-    families = (groups.select("prefix_group").join(joined.toDF("prefix_group", "family"), "prefix_group", "left")
-                .withColumn("family", F.coalesce("family", "prefix_group")))
-    leaders = met.select("prefix_group", "leader").union(groups.select("prefix_group", "typical.a")).distinct()
-    return families, leaders
+    return joined.toDF("prefix_group", "family"), met.select("prefix_group", "leader").distinct()
 
 
 def _band() -> Column:
@@ -326,7 +329,8 @@ def _family_links(docs: DataFrame) -> DataFrame:
     links = _similar_pairs(stars.join(texts, "a").join(other, ["b", "share"])).checkpoint()
 
     joined = connected_components(links).withColumnRenamed("node", "a")
-    placed = (members.select("a", "n", _band().alias("band"), "prefix_group").join(families, "prefix_group")
+    placed = (members.select("a", "n", _band().alias("band"), "prefix_group").join(families, "prefix_group", "left")
+              .withColumn("family", F.coalesce("family", "prefix_group"))
               .join(joined, "a", "left").withColumn("component", F.coalesce("component", "a"))
               .drop("prefix_group").checkpoint())
     return links.union(_links_of_the_rest(placed, texts))
@@ -341,10 +345,10 @@ def _links_of_the_rest(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """
     sizes = placed.groupBy("family", "component").agg(F.count("a").alias("members"))
     largest = sizes.groupBy("family").agg(F.max(F.struct("members", "component")).alias("largest"),
-                                          F.count("component").alias("components")).where("components > 1")
+                                          F.count("component").alias("components")).where("components > 1").checkpoint()
     open_ones = (placed.join(_broadcast_if_small(largest), "family")
                  .withColumn("outside", F.col("component") != F.col("largest.component"))
-                 .select("a", "n", "band", "family", "component", "outside"))
+                 .select("a", "n", "band", "family", "component", "outside").checkpoint())
     cell = ["family", "band", "outside"]
     counts = open_ones.groupBy(*cell).agg(
         F.ceil(F.greatest(F.count("a") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).alias("blocks")).checkpoint()
@@ -394,13 +398,13 @@ def similar_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     ensure_checkpoint_dir(docs.sparkSession)
     met = _meet(docs, 1 / 3)
     groups = _groups(met).checkpoint()
-    links = verified(docs, groups, _likely_pairs(met, groups)).checkpoint()
+    links = verified(docs, _likely_pairs(met, groups)).checkpoint()
     rest = _unsettled(groups).checkpoint()
     if not rest.isEmpty():
         few = _documents_of(docs, rest)
         again = _meet(few, 1.0)
         regrouped = _groups(again).checkpoint()
-        links = links.union(verified(few, regrouped, _likely_pairs(again, regrouped))).checkpoint()
+        links = links.union(verified(few, _likely_pairs(again, regrouped))).checkpoint()
         families = _unsettled(regrouped).checkpoint()
         if not families.isEmpty():
             links = links.union(_family_links(_documents_of(docs, families))).checkpoint()
