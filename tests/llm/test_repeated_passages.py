@@ -70,6 +70,18 @@ def test_long_texts_repeated_rows_and_empty_tables(spark, monkeypatch):
     assert repeated_passages.remove_repeated(docs.where("false")).collect() == []
 
 
+def test_a_line_over_and_over_gives_few_contexts(spark):
+    lines = ["same line\n" * 300, "start " + "same line\n" * 90 + "end", "ab" * 500, "x" + "long line " * 31 + "é", "ab" * 200]
+    texts = lines + [lines[0] + "another end", "".join(f"row {i}\n" for i in range(200))]
+    docs = spark.createDataFrame([(i, i, len(t.encode()), t.encode()) for i, t in enumerate(texts)],
+                                 "doc_id long, text_key long, n_bytes int, text binary")
+    contexts = repeated_passages._all_contexts(docs.where("doc_id < 3").coalesce(1), 100)
+    assert contexts.count() < 20
+    got = {r.doc_id: (bytes(r.kept), len(r.spans), sum(s.length for s in r.spans)) for r in
+           repeated_passages.remove_repeated(docs.select("doc_id", docs.text.cast("string").alias("text")), 100).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_kept(texts, 100)
+
+
 def test_query_returns_the_text_that_is_left(spark, tmp_path):
     rng = random.Random(3)
     shared = "".join(rng.choices("abcdefghij ", k=500))

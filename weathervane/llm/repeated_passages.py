@@ -55,8 +55,9 @@ def contexts_of(data: np.ndarray, borders: np.ndarray, length: int, core: int, h
     """Contexts of texts that lie one after the other in ``data`` and end at ``borders``.
 
     Gives key (hash of the core), hash of the context, and places of the core
-    and of the first and last passage.  ``more`` counts equal contexts that
-    follow a byte apart, as in a text of one letter.
+    and of the first and last passage.  Equal contexts that overlap, as in a
+    text of one line over and over, are repeated without a gap: only the first
+    is given, and ``more`` is how far on the last of them begins.
     """
     values, powers, inverse = hashing
     n = len(data)
@@ -85,9 +86,14 @@ def contexts_of(data: np.ndarray, borders: np.ndarray, length: int, core: int, h
     context = (context ^ (context >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     context += ((at - first) * 1024 + last - first).astype(np.uint64) * np.uint64(0x94D049BB133111EB)
     key, context = hashes[at].view(np.int64), context.view(np.int64)
-    again = (key[1:] == key[:-1]) & (context[1:] == context[:-1]) & (np.diff(first) == 1)
-    kept = np.flatnonzero(np.r_[True, ~again])
-    more = np.diff(np.r_[kept, len(key)]) - 1
+    order = np.argsort(context, kind="stable")
+    begin = first[order]
+    again = (np.diff(context[order]) == 0) & (np.diff(key[order]) == 0) & (begin[1:] < last[order][:-1] + length)
+    heads = np.flatnonzero(np.r_[True, ~again])
+    more = np.full(len(key), -1)
+    more[order[heads]] = begin[np.r_[heads[1:], len(key)] - 1] - begin[heads]
+    kept = np.flatnonzero(more >= 0)
+    more = more[kept]
     return key[kept], context[kept], at[kept], first[kept], last[kept], more
 
 
@@ -108,7 +114,7 @@ def _all_contexts(texts: DataFrame, length: int) -> DataFrame:
             keys, sizes, offsets = (np.array(c, np.int64) for c in list(zip(*pieces))[:3])
             shift = (offsets - np.r_[0, ends[:-1]])[piece]
             columns = (key, context, keys[piece], sizes[piece], at + shift, np.full(len(key), core), first + shift,
-                       last + shift, more, more + 1)
+                       last + shift, more, np.where(more > 0, 2, 1))
             return pa.RecordBatch.from_arrays([pa.array(c).cast(t) for c, t in zip(columns, types)], names=names)
 
         pieces, waiting = [], 0
@@ -266,7 +272,7 @@ def _stretches(size: np.ndarray, key: np.ndarray, whole: bool) -> list[tuple[int
 
 
 def _repeated(texts: DataFrame, length: int) -> DataFrame:
-    """Ranges ``first`` to ``last`` of starts of repeated passages, by text."""
+    """Ranges ``first`` to ``last`` of starts, by text; repeated passages cover all bytes of the passages there."""
     # What is counted by core is cut off with a checkpoint before it is joined: only then can a join split the rows
     # of a core that very many texts share.
     spark = texts.sparkSession
