@@ -10,9 +10,12 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from tests.conftest import rows_of_spark
 from weathervane.functions import series as solvers
-from weathervane.operators import series
+from weathervane.operators import current, series
 from weathervane.plans import anomalies, series as plans
+from weathervane.plans.reports import load_observations
+from weathervane.sources import tables
 
 
 def cost(values, starts):
@@ -113,6 +116,15 @@ def test_break_points_and_levelled_anomaly_of_the_tables(spark, data_root):
     assert got.n_levelled.to_dict() == {y: int(moved.get(y, 0)) for y in want.index}
 
 
+def test_nearby_readings_merge_temperatures_alone(spark, data_root, monkeypatch):
+    folder, given, look_up = f"{data_root}/odd", [], series.nearby_readings
+    monkeypatch.setattr(series, "nearby_readings", lambda current, stations: given.append(current) or look_up(current, stations))
+    found = rows_of_spark(plans.last_known_nearby_readings(spark, folder))
+    assert given[0].columns == ["station", "date_raw", "temp"]
+    every_column = current.current_readings(load_observations(spark, folder))
+    assert found and found == rows_of_spark(look_up(every_column, tables.read_stations(spark, folder)))
+
+
 def test_odd_tables_and_stations_without_neighbours(spark, data_root):
     folder = f"{data_root}/odd"
     assert plans.station_break_points(spark, folder).where("(segment = 1) <> (jump is null)").count() == 0

@@ -53,7 +53,9 @@ def similar_station_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_known_nearby_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stand-in for every missing temperature: the newest reading known nearby by that day."""
     tables.ensure_checkpoint_dir(spark)
-    return series.nearby_readings(_current(spark, data_dir).checkpoint(), tables.read_stations(spark, data_dir))
+    # A checkpoint keeps every column it is given, so those nobody reads are left out before the readings are merged.
+    readings = _current(spark, data_dir).select("station", "date_raw", "temp").checkpoint()
+    return series.nearby_readings(readings, tables.read_stations(spark, data_dir))
 
 
 def temperature_records_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
