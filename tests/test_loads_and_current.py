@@ -122,3 +122,19 @@ def test_both_merges_pick_the_same_reading(spark):
     assert merged == sorted(map(tuple, current.latest_per_key(df).collect()))
     assert merged == sorted(max((r for r in rows if r[1] == day), key=lambda r: (r[6], r[5], r[7]))
                             for day in ("20000101", "20000102", "20000103"))
+
+
+def test_a_batch_is_reduced_in_one_shuffle_also_with_incomplete_rows(spark):
+    """Made-up landings, some without load, landing time or offset."""
+    times, loads, offsets = [None, dt.datetime(2000, 1, 1), dt.datetime(2000, 2, 1)], [None, 1, 2], [None, 10, 20]
+    landings = [(t, n, o) for t in times for n in loads for o in offsets]
+    pairs = [(a, b) for a in range(len(landings)) for b in range(a, len(landings))]
+    # One station for each pair of landings; equal ones are a row read twice.
+    rows = [(f"{a}-{b}", "20000101", i, None if i % 2 else i, -i, landings[i][1], landings[i][0], landings[i][2])
+            for a, b in pairs for i in (a, b)] + [(None, None, 1, 2, 3, 1, times[1], 5)]
+    df = spark.createDataFrame(rows, "station string, date_raw string, temp int, prcp int, wind int, load_id long, "
+                                     "landed_at timestamp, byte_offset long").repartition(4)
+    found, want = current.latest_in_batch(df), current.latest_per_key(df)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert found.columns == want.columns
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, want.collect()))

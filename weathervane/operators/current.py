stream_current_monthly_means: merge with one shuffle

Symptom: stream_current_monthly_means shuffled 782 MB to keep monthly means of 60 MB of landed lines (2.9 million).
Evidence: Each batch, and each fold of stored batches, picked the newest readings with two aggregates and two shuffles. The second ones moved 296 MB, though such rows hardly share a station-date and so little was left to combine.
Fix: Batches and folds now pick the newest reading with one aggregate. Rows without load, landing time or offset count as before.
Effect: at 1 GB of input CPU 1719 -> 1406 s, shuffle 10.23 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 10.31 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 7947 -> 5727 s, shuffle 63.69 -> 36.60 GB, spill 1.12 -> 1.01 GB, read 70.00 -> 64.28 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 1141 -> 705 MB; with hot keys, at 1 GB of input CPU 1847 -> 1368 s, shuffle 10.22 -> 5.66 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 10.26 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 436 MB.

@@ -80,6 +80,19 @@ def merge_reduced(rows: DataFrame) -> DataFrame:
     return newest.select(*[c if c in KEY else F.col(f"newest.{c}") for c in VERSION_COLUMNS])
 
 
+def latest_in_batch(rows: DataFrame) -> DataFrame:
+    """The same rows as :func:`latest_per_key`, with one shuffle, for a landing batch of which few rows share a station-date.
+
+    Incomplete rows count for as much as there: one without load or landing
+    time comes after all others and is empty, one without offset has no readings.
+    """
+    dated = F.col("load_id").isNotNull() & F.col("landed_at").isNotNull()
+    placed = dated & F.col("byte_offset").isNotNull()
+    return merge_reduced(rows.select(
+        *KEY, *[F.when(placed, F.col(c)).alias(c) for c in READINGS],
+        *[F.when(dated, F.col(c)).alias(c) for c in ("load_id", "landed_at", "byte_offset")]))
+
+
 def current_readings(obs: DataFrame) -> DataFrame:
     """One row per (station, date_raw): the reading of the latest landing."""
     return latest_per_key(obs).select(*CURRENT_COLUMNS)

@@ -83,7 +83,7 @@ def current_monthly_means(lines: DataFrame, out_path: str, checkpoint: str, fold
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        landed = periods.with_period(current.latest_per_key(observations.parse_observations(batch)), "month").persist()
+        landed = periods.with_period(current.latest_in_batch(observations.parse_observations(batch)), "month").persist()
         years = [r.year for r in landed.select("year").distinct().collect()]  # as many as the calendar has
         known = (stored(spark, readings, READINGS, batch_id).where(F.col("year").isin(years))
                  .join(landed.select(*current.KEY), list(current.KEY), "left_semi"))
@@ -102,7 +102,7 @@ def current_monthly_means(lines: DataFrame, out_path: str, checkpoint: str, fold
                 (F.coalesce(F.sum(m), F.lit(0)) - F.coalesce(F.sum(f"old_{m}"), F.lit(0))).alias(f"sum_{m}"),
                 (F.count(m) - F.count(f"old_{m}")).alias(f"n_{m}"))]).coalesce(1), sums, batch_id)
         if batch_id % fold_every == fold_every - 1:
-            newest = current.latest_per_key(stored(spark, readings, READINGS, batch_id + 1))
+            newest = current.merge_reduced(stored(spark, readings, READINGS, batch_id + 1))
             empty = [F.lit(None).cast("int").alias(f"old_{m}") for m in current.READINGS]
             _store(periods.with_period(newest, "month").select("*", *empty).select(*names), readings, batch_id, ("year",), "upto")
             _store(_added_up(stored(spark, sums, SUMS, batch_id + 1)).coalesce(1), sums, batch_id, name="upto")
